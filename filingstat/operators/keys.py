@@ -93,3 +93,25 @@ def attach_ids(facts: DataFrame, marks: tuple[int, int, int]) -> DataFrame:
             .withColumn("submission_value_id", (F.lit(m_value) + n).cast("bigint"))
             .withColumn("submission_value_type_id", (F.lit(m_type) + n).cast("bigint"))
             .drop("offset"))
+
+
+_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
+
+
+def number_rows(rows: DataFrame, start: int) -> DataFrame:
+    """Number ``rows`` ``start + 1, start + 2, ...`` without gaps, in no set order.
+
+    Each row keeps its partition and position from ``monotonically_increasing_id``;
+    the assignment is checkpointed, partition sizes are counted (one row per
+    partition), and each partition starts after the ones before it.
+    """
+    tagged = reliable_checkpoint(rows.withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
+    sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+                          .alias("_start"))
+    position = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return (tagged.join(F.broadcast(starts), "_part")
+            .withColumn("id", (F.lit(start) + F.col("_start") + position + 1).cast("bigint"))
+            .drop("_mid", "_part", "_start"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in the library relies on. Timestamps in the filings carry no
@@ -35,16 +37,21 @@ def build_session(master: str | None = None, app_name: str = "filingstat",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage write there, so the folder must be visible to every
-    executor (HDFS, object store, shared mount). It is never invented here.
+    Jobs that cut lineage write there, so on a cluster the folder must be visible
+    to every executor (HDFS, object store, shared mount) and is never invented
+    here. Only a single-machine ``local`` session without the setting gets a new
+    private folder, since its one JVM is the only reader.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    return path
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="filingstat-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
+        return path
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
