@@ -22,6 +22,7 @@ from filingstat.operators.keys import (attach_ids, filing_offsets, high_water, p
                                       read_high_water)
 from filingstat.plans import aggregates, ingest, refresh, reports
 from filingstat.session import checkpoint_dir
+from filingstat.streaming import filings as streaming
 from filingstat.sources.filings import scan_filings
 from filingstat.sources.tables import Catalog
 
@@ -455,3 +456,38 @@ def approx_cell_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def member_catalogue(spark: SparkSession, base: str) -> DataFrame:
     return stats.member_catalogue(_cat(spark, base).submission)
+
+
+# ---- streaming --------------------------------------------------------------
+
+def _filing_stream(spark: SparkSession, base: str) -> DataFrame:
+    return streaming.read_filing_stream(spark, base, glob="filing.parquet")
+
+
+def filing_stream_ingest(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Load the landing table as a stream; every fact loaded, with its filing and id."""
+    c = _cat(spark, base)
+    store = store or scratch_store(spark)
+    streaming.run_to_end(streaming.stream_ingest(
+        _filing_stream(spark, base), store, f"{store}/_checkpoint/ingest", c.submission_value,
+        c.bank, c.bank_group, c.form))
+    return streaming.read_load_log(spark, store)
+
+
+def stream_bank_group_totals(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Bank-group totals per form cell kept current while filings stream in."""
+    c = _cat(spark, base)
+    store = store or scratch_store(spark)
+    out = f"{store}/group_totals"
+    streaming.run_to_end(streaming.stream_group_totals(
+        _filing_stream(spark, base), out, f"{store}/_checkpoint/totals", c.bank, c.bank_group))
+    return streaming.read_group_totals(spark, out)
+
+
+def filing_arrivals_daily(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Filings arriving per day from the stream, with late and accepted counts."""
+    store = store or scratch_store(spark)
+    out = f"{store}/arrivals"
+    streaming.run_to_end(streaming.stream_arrivals(
+        _filing_stream(spark, base), out, f"{store}/_checkpoint/arrivals"))
+    return streaming.read_arrivals(spark, out)

@@ -171,7 +171,16 @@ def scan_filings(filing: DataFrame) -> DataFrame:
     Returns ``filing_id, file_path, file_name, received_at, accepted, reason,
     fact_count, facts``; ``facts`` is the ordered array of parsed facts. The body
     column is dropped after parsing so later stages shuffle only parsed facts.
+
+    Parsing is the costly step, so when the input arrives in fewer partitions than
+    the cluster has cores (a few large files, or one Parquet row group), filings
+    are first spread round-robin over the cores. Inputs that already split into
+    enough partitions are parsed where they are read, without a shuffle.
     """
+    if not filing.isStreaming:
+        cores = filing.sparkSession.sparkContext.defaultParallelism
+        if filing.rdd.getNumPartitions() < cores:
+            filing = filing.repartition(cores)
     parsed = filing.select(
         "filing_id", "file_path", "received_at",
         parse_documents(F.col("body")).alias("doc"))
