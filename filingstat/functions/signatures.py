@@ -29,7 +29,7 @@ def ascii_escape(text: Column) -> Column:
         chars,
         lambda c: F.when(
             c.rlike(_NON_ASCII),
-            F.regexp_replace(F.lower(F.hex(F.encode(c, "UTF-16BE"))), "(.{4})", r"\\\\u$1"),
+            F.regexp_replace(F.lower(F.hex(F.encode(c, "UTF-16BE"))), "(.{4})", r"\\u$1"),
         ).otherwise(c),
     )
     return F.when(text.rlike(_NON_ASCII), F.array_join(escaped, "")).otherwise(text)

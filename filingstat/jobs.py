@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from filingstat.functions.codes import bank_id, file_name, form_id
 from filingstat.operators import facts as facts_ops
-from filingstat.operators import quality, stats, versions
+from filingstat.operators import anomaly, quality, stats, versions
 from filingstat.operators.joins import enrich, fact_value_join
 from filingstat.operators.keys import (attach_ids, filing_offsets, high_water, prefix_offsets,
                                       read_high_water)
@@ -458,6 +458,12 @@ def member_catalogue(spark: SparkSession, base: str) -> DataFrame:
     return stats.member_catalogue(_cat(spark, base).submission)
 
 
+def value_anomaly_model(spark: SparkSession, base: str) -> DataFrame:
+    """Incoming facts scored against each form cell's usual stored amounts."""
+    c = _cat(spark, base)
+    return anomaly.value_anomalies(_described(c), c.submission, c.submission_value)
+
+
 # ---- streaming --------------------------------------------------------------
 
 def _filing_stream(spark: SparkSession, base: str) -> DataFrame:
