@@ -59,17 +59,16 @@ def changed_dates(current: DataFrame, previous: DataFrame | None) -> DataFrame:
 
 
 def _write_dates(spark: SparkSession, report: DataFrame, dates: DataFrame, path: str,
-                 staging: str, gone: DataFrame) -> None:
+                 staging: str, gone: list) -> None:
     """Replace the partitions of ``dates`` in the report table at ``path``."""
     fresh = report.join(dates, report["reference_date"].eqNullSafe(dates["reference_date"]),
                         "left_semi")
     fresh.write.mode("overwrite").partitionBy("reference_date").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(fresh.schema).parquet(staging)
     staged.select(*report.columns).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("reference_date").parquet(path)
-    for row in gone.collect():
+    for value in gone:
         # A date that vanished from the facts leaves no rows to overwrite with.
-        value = row[0]
         name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
         fs, hpath = _hadoop_path(spark, f"{path}/reference_date={name}")
         if fs.exists(hpath):
@@ -83,29 +82,35 @@ def refresh_reports(spark: SparkSession, store: str, submission: DataFrame,
 
     The bank-group report covers all dates; box-code and country reports the date
     ``as_of``. Only changed dates are rewritten. Returns the rewritten dates.
+
+    The changed dates (one per reporting date, a calendar-bounded list) are
+    collected before anything is written, since the fingerprints they come from
+    are replaced at the end of the run.
     """
-    current = date_fingerprints(submission, values, bank, bank_group).cache()
     fp_path = f"{store}/{FINGERPRINTS}"
-    previous = spark.read.parquet(fp_path) if _exists(spark, fp_path) else None
-    dates = changed_dates(current, previous).cache()
-    gone = dates.join(current, dates["reference_date"].eqNullSafe(current["reference_date"]),
-                      "left_anti")
     staging = f"{store}/_staging/{uuid.uuid4().hex}"
+    current = date_fingerprints(submission, values, bank, bank_group)
+    current.write.parquet(f"{staging}/{FINGERPRINTS}")
+    current = spark.read.parquet(f"{staging}/{FINGERPRINTS}")
+    previous = spark.read.parquet(fp_path) if _exists(spark, fp_path) else None
+    changed = [r[0] for r in changed_dates(current, previous).collect()]
+    present = {r[0] for r in current.select("reference_date").collect()}
+    gone = [d for d in changed if d not in present]
+    dates = spark.createDataFrame([(d,) for d in changed], "reference_date string")
     try:
-        built = {
-            "bank_group_report": reports.bank_group_report(submission, values, bank, bank_group),
-            "box_code_report": reports.box_code_report(submission, values, as_of),
-            "country_report": reports.country_report(submission, values, as_of),
-        }
-        for name, report in built.items():
-            _write_dates(spark, report, dates, f"{store}/{name}", f"{staging}/{name}", gone)
+        if changed:
+            built = {
+                "bank_group_report": reports.bank_group_report(submission, values, bank,
+                                                               bank_group),
+                "box_code_report": reports.box_code_report(submission, values, as_of),
+                "country_report": reports.country_report(submission, values, as_of),
+            }
+            for name, report in built.items():
+                _write_dates(spark, report, dates, f"{store}/{name}", f"{staging}/{name}", gone)
         # Fingerprints are written last: a run that stops early is redone in full.
-        current.write.mode("overwrite").parquet(f"{staging}/{FINGERPRINTS}")
-        spark.read.parquet(f"{staging}/{FINGERPRINTS}").write.mode("overwrite").parquet(fp_path)
-        return [r[0] for r in dates.collect()]
+        current.write.mode("overwrite").parquet(fp_path)
+        return changed
     finally:
-        current.unpersist()
-        dates.unpersist()
         fs, hpath = _hadoop_path(spark, staging)
         if fs.exists(hpath):
             fs.delete(hpath, True)
