@@ -8,7 +8,7 @@ Files are parsed in parallel; no fact passes through the driver.
 Two entry points write:
 
 * :func:`ingest` appends every fact of every accepted filing (a file delivered
-  twice is loaded twice, as the original loader does).
+  twice is loaded twice, so the two deliveries both count).
 * :func:`upsert` replaces stored facts that share bank, form, period and signature
   with the incoming ones, rewriting only the reporting dates it touches.
 

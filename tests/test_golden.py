@@ -121,7 +121,7 @@ def test_transit_closed_form_equals_sum_over_pairs(spark, golden):
          .select("sum_numeric_position").collect()]
     b = [r[0] for r in aggregates.select_members(report, aggregates.TRANSIT_B)
          .select("sum_numeric_position").collect()]
-    # Brute force over the pairs the original formula forms, for this tiny input only.
+    # Brute force over the pairs the formula is defined on, for this tiny input only.
     pairs = [(x, y) for x in a for y in b]
     expected = -(1 + 0.6) * sum(x for x, _ in pairs) + (0.4 - 1) * sum(y for _, y in pairs)
     assert jobs.transit_deductions(spark, golden).first()[0] == pytest.approx(expected)
