@@ -43,31 +43,74 @@ def read_high_water(submission_value: DataFrame) -> tuple[int, int, int]:
 
 
 def prefix_offsets(rows: DataFrame, order: list[str], count: str,
-                   partitions: int | None = None) -> DataFrame:
-    """Exclusive running sum of ``count`` over ``rows`` ordered by ``order``.
+                   partitions: int | None = None, how: str = "sum") -> DataFrame:
+    """Exclusive running aggregate of ``count`` over ``rows`` ordered by ``order``.
 
     ``order`` must be unique per row. Returns the rows with an ``offset`` column:
-    the sum of ``count`` over all rows before it. Work is spread over range
+    the sum (``how="sum"``, 0 for the first row) or maximum (``how="max"``, NULL for
+    the first row) of ``count`` over all rows before it. Work is spread over range
     partitions; only one row per partition meets in a single task. The partition
     assignment is checkpointed so reruns after a lost executor agree.
     """
     spark = rows.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    combine = {"sum": F.sum, "max": F.max}[how]
     ranged = (rows.repartitionByRange(partitions, *order)
               .withColumn("_part", F.spark_partition_id()))
     ranged = reliable_checkpoint(ranged)
     before = Window.partitionBy("_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(count).over(before), F.lit(0)))
-    totals = ranged.groupBy("_part").agg(F.sum(count).alias("_total"))
+    local = ranged.withColumn("_local", combine(count).over(before))
+    totals = ranged.groupBy("_part").agg(combine(count).alias("_total"))
     # One row per partition: a bounded table, ordered in a single small task.
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(
-        "_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
-    return (local.join(F.broadcast(starts), "_part")
-            .withColumn("offset", (F.col("_start") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_start"))
+    starts = totals.select("_part", combine("_total").over(earlier).alias("_start"))
+    if how == "sum":
+        offset = F.coalesce(F.col("_start"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+    else:
+        offset = F.greatest(F.col("_start"), F.col("_local"))
+    out = local.join(F.broadcast(starts), "_part").withColumn("offset", offset)
+    if how == "sum":
+        out = out.withColumn("offset", F.col("offset").cast("bigint"))
+    return out.drop("_part", "_local", "_start")
+
+
+def rank_within(rows: DataFrame, key: list[str], order: str,
+                partitions: int | None = None) -> DataFrame:
+    """Rank rows within ``key`` by ``order`` (unique within a key), split for skew.
+
+    Adds ``rank`` (1-based) and ``next_value`` (the least greater ``order`` of the
+    same key, NULL for the last). Rows are range-partitioned by ``key, order``, so
+    a key holding a large share of all rows is spread over several partitions;
+    each partition ranks its own piece, and a table with one row per partition
+    and key supplies the rows of earlier pieces and the first value of the next.
+    NULL key values are compared as equal.
+    """
+    spark = rows.sparkSession
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (rows.repartitionByRange(partitions, *key, order)
+              .withColumn("_part", F.spark_partition_id()))
+    ranged = reliable_checkpoint(ranged)
+    piece = Window.partitionBy("_part", *key).orderBy(order)
+    local = (ranged.withColumn("_local", F.row_number().over(piece))
+             .withColumn("_next", F.lead(order).over(piece)))
+    pieces = ranged.groupBy("_part", *key).agg(F.count("*").alias("_n"),
+                                               F.min(order).alias("_first"))
+    along = Window.partitionBy(*key).orderBy("_part")
+    pieces = pieces.select(
+        *[F.col(k).alias(f"_k_{k}") for k in key], F.col("_part").alias("_p"),
+        F.coalesce(F.sum("_n").over(along.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        F.lead("_first").over(along).alias("_following"))
+    same = [local["_part"] == pieces["_p"]] + [local[k].eqNullSafe(pieces[f"_k_{k}"])
+                                               for k in key]
+    joined = local.join(pieces, same)
+    return (joined.withColumn("rank", (F.col("_before") + F.col("_local")).cast("int"))
+            .withColumn("next_value", F.coalesce(F.col("_next"), F.col("_following")))
+            .drop("_part", "_local", "_next", "_p", "_before", "_following",
+                  *[f"_k_{k}" for k in key]))
 
 
 def filing_offsets(scanned: DataFrame) -> DataFrame:

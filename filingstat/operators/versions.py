@@ -11,9 +11,11 @@ loaded very many times costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingstat.operators.keys import rank_within
+
 FACT_KEY = ("bank_id", "form_id", "reference_date", "data_point_signature")
 
 
@@ -59,12 +61,16 @@ def current_fact_rows(submission: DataFrame) -> DataFrame:
 
 
 def fact_version_history(submission: DataFrame) -> DataFrame:
-    """Each load of each fact, numbered, with the load that superseded it."""
+    """Each load of each fact, numbered, with the load that superseded it.
+
+    Ranking is split over range partitions (:func:`rank_within`), so a fact loaded
+    a very large number of times is numbered by several tasks.
+    """
     versions = keyed_facts(submission).select(*FACT_KEY, "submission_id").distinct()
-    order = Window.partitionBy(*FACT_KEY).orderBy("submission_id")
-    return (versions
-            .withColumn("version_number", F.row_number().over(order).cast("int"))
-            .withColumn("superseded_by", F.lead("submission_id").over(order))
+    ranked = rank_within(versions, list(FACT_KEY), "submission_id")
+    return (ranked
+            .withColumn("version_number", F.col("rank"))
+            .withColumn("superseded_by", F.col("next_value"))
             .withColumn("is_current", F.col("superseded_by").isNull())
             .select("submission_id", *FACT_KEY, "version_number", "superseded_by",
                     "is_current"))

@@ -21,8 +21,9 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from filingstat.operators.facts import describe_facts, explode_facts
 from filingstat.operators.joins import enrich
@@ -113,10 +114,24 @@ def loader_lock(spark: SparkSession, store: str):
         fs.delete(path, False)
 
 
+STORED_VALUE_SCHEMA = T.StructType(
+    SUBMISSION_VALUE_SCHEMA.fields + [T.StructField("reference_date", T.StringType())])
+
+
+def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A fact table of the store with its declared schema.
+
+    The schema is given explicitly so the ``reference_date`` partition column keeps
+    its text exactly instead of being inferred as a date or timestamp.
+    """
+    schema = SUBMISSION_SCHEMA if name == "submission" else STORED_VALUE_SCHEMA
+    return spark.read.schema(schema).parquet(table_path(store, name))
+
+
 def _read_or_empty(spark: SparkSession, store: str, name: str, schema) -> DataFrame:
     fs, path = _fs(spark, table_path(store, name))
     if fs.exists(path):
-        return spark.read.parquet(table_path(store, name))
+        return read_store_table(spark, store, name)
     return spark.createDataFrame([], schema)
 
 
@@ -157,10 +172,15 @@ def _stored_values(facts: DataFrame) -> DataFrame:
 
 
 def latest_incoming(facts: DataFrame) -> DataFrame:
-    """Among incoming facts that share a fact key keep the latest (greatest id)."""
-    order = Window.partitionBy(*FACT_KEY).orderBy(F.col("submission_id").desc())
-    return (facts.withColumn("_rank", F.row_number().over(order))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    """Among incoming facts that share a fact key keep the latest (greatest id).
+
+    A grouped ``max_by`` keeps one candidate per key and task before the shuffle,
+    so a key delivered very many times never gathers in one task.
+    """
+    others = [c for c in facts.columns if c not in FACT_KEY]
+    latest = facts.groupBy(*FACT_KEY).agg(
+        F.max_by(F.struct(*others), "submission_id").alias("_row"))
+    return latest.select(*FACT_KEY, "_row.*").select(*facts.columns)
 
 
 def _same_key(left: DataFrame, right: DataFrame):
@@ -227,9 +247,10 @@ def upsert(spark: SparkSession, filing: DataFrame, store: str, bank: DataFrame,
                        .unionByName(_stored_values(incoming)))
             new_sub.write.partitionBy("reference_date").parquet(f"{staging}/submission")
             new_val.write.partitionBy("reference_date").parquet(f"{staging}/submission_value")
-            for staged, target in ((f"{staging}/submission", sub_path),
-                                   (f"{staging}/submission_value", val_path)):
-                spark.read.parquet(staged).write.mode("overwrite") \
+            for staged, target, schema in (
+                    (f"{staging}/submission", sub_path, SUBMISSION_SCHEMA),
+                    (f"{staging}/submission_value", val_path, STORED_VALUE_SCHEMA)):
+                spark.read.schema(schema).parquet(staged).write.mode("overwrite") \
                     .option("partitionOverwriteMode", "dynamic") \
                     .partitionBy("reference_date").parquet(target)
             n = incoming.count()

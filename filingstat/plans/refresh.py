@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from filingstat.operators.joins import enrich, fact_value_join
 from filingstat.plans import reports
@@ -116,12 +117,27 @@ def refresh_reports(spark: SparkSession, store: str, submission: DataFrame,
             fs.delete(hpath, True)
 
 
+# The extra grouping column of each stored report.
+REPORT_EXTRA = {"bank_group_report": ("bank_group", "string"),
+                "box_code_report": None,
+                "country_report": ("country_id", "int")}
+
+
+def report_schema(name: str) -> T.StructType:
+    """Declared schema of a stored report, in its usual column order."""
+    fields = [T.StructField(c, T.DoubleType() if c == reports.SUM else T.StringType())
+              for c in reports.report_columns()]
+    extra = REPORT_EXTRA[name]
+    if extra:
+        fields.append(T.StructField(extra[0], T.IntegerType() if extra[1] == "int"
+                                    else T.StringType()))
+    return T.StructType(fields)
+
+
 def read_report(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A stored report in its usual column order."""
-    df = spark.read.parquet(f"{store}/{name}")
-    cols = [c for c in reports.report_columns(extra=()) if c in df.columns]
-    extra = [c for c in df.columns if c not in cols]
-    return df.select(*cols, *extra)
+    """A stored report with its declared schema (dates stay text)."""
+    schema = report_schema(name)
+    return spark.read.schema(schema).parquet(f"{store}/{name}").select(*schema.names)
 
 
 def record_history(spark: SparkSession, store: str, loans: DataFrame, transit: DataFrame,

@@ -13,13 +13,13 @@ checkpoint this makes every filing count exactly once across stops and restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingstat.operators.facts import describe_facts, explode_facts
 from filingstat.operators.joins import bank_groups
-from filingstat.operators.keys import HIGH_WATER_COLUMNS, high_water
+from filingstat.operators.keys import HIGH_WATER_COLUMNS, high_water, prefix_offsets
 from filingstat.plans.ingest import load_facts, reject_report, submission_rows, value_rows
 from filingstat.sources.filings import scan_filings
 
@@ -191,15 +191,14 @@ def arrivals_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     earlier = _earlier_batches(spark, f"{out}/_state", batch_id)
     carried = None
     if earlier is not None:
-        carried = earlier.orderBy(F.col(BATCH).desc()).select("max_received").first()
-        carried = carried[0] if carried else None
+        carried = earlier.agg(F.max("max_received")).first()[0]
     meta = scan_filings(batch).select("filing_id", "received_at", "accepted")
-    # Batch metadata only (id, time, flag): the window sees small rows.
-    before = Window.orderBy("filing_id").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.max("received_at").over(before)
+    # Latest receipt among smaller ids: a distributed running maximum.
+    prior = F.col("offset")
     if carried is not None:
         prior = F.greatest(prior, F.lit(carried).cast("timestamp_ntz"))
-    marked = meta.withColumn("_prior", prior).withColumn(
+    ranked = prefix_offsets(meta, ["filing_id"], "received_at", how="max")
+    marked = ranked.withColumn("_prior", prior).withColumn(
         "late", F.coalesce(F.col("received_at") < F.col("_prior")
                           - F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS)), F.lit(False)))
     marked = marked.persist()

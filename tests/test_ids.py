@@ -45,3 +45,30 @@ def test_surrogate_keys_continue_stored_counters(spark):
                  .select("filing_id", "file_path").collect())
     order = sorted(rows, key=lambda r: (paths[r.filing_id], r.filing_id, r.position))
     assert [r.submission_id for r in order] == [r.submission_id for r in rows]
+
+
+def test_rank_within_splits_a_hot_key(spark):
+    from filingstat.operators.keys import rank_within
+    rng = random.Random(11)
+    # One key holds a third of the rows; another key has a NULL part.
+    rows = [("hot", 1, i) for i in range(300)]
+    rows += [(f"k{rng.randint(0, 40)}", rng.choice([1, None]), 1000 + i) for i in range(600)]
+    df = spark.createDataFrame(rows, "a string, b int, v long")
+    got = {r.v: (r.rank, r.next_value) for r in rank_within(df, ["a", "b"], "v", 6).collect()}
+    expected = {}
+    for key in {(a, b) for a, b, _ in rows}:
+        vs = sorted(v for a, b, v in rows if (a, b) == key)
+        for i, v in enumerate(vs):
+            expected[v] = (i + 1, vs[i + 1] if i + 1 < len(vs) else None)
+    assert got == expected
+
+
+def test_prefix_max(spark):
+    rows = [(i, (i * 37) % 101) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, x long")
+    got = {r.id: r.offset for r in prefix_offsets(df, ["id"], "x", 5, how="max").collect()}
+    best, expected = None, {}
+    for i, x in rows:
+        expected[i] = best
+        best = x if best is None else max(best, x)
+    assert got == expected
