@@ -43,12 +43,6 @@ def facts_without_value(submission: DataFrame, values: DataFrame) -> DataFrame:
                     "data_point_signature"))
 
 
-def _count(df: DataFrame, name: str, condition=None) -> DataFrame:
-    rows = df if condition is None else df.where(condition)
-    return rows.agg(F.count("*").alias("violations")).select(
-        F.lit(name).alias("constraint_name"), "violations")
-
-
 def _key_violations(df: DataFrame, table: str, column: str) -> DataFrame:
     """Rows whose key is NULL or occurs in more than one row (every copy counts)."""
     counts = df.groupBy(column).agg(F.count("*").alias("n"))
@@ -58,11 +52,27 @@ def _key_violations(df: DataFrame, table: str, column: str) -> DataFrame:
         .select(F.lit(f"pk:{table}.{column}").alias("constraint_name"), "violations")
 
 
-def _foreign_violations(df: DataFrame, table: str, column: str, target: DataFrame,
-                        target_column: str) -> DataFrame:
-    keys = target.select(F.col(target_column).alias(column)).distinct()
-    orphans = df.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return _count(orphans, f"fk:{table}.{column}")
+def _row_checks(df: DataFrame, table: str, not_null: tuple[str, ...],
+                foreign: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """NOT NULL and foreign-key violations of one table in a single pass.
+
+    Each foreign key is a left join to the distinct target keys with a marker;
+    a non-NULL value without a marker has no target. All counts come from one
+    aggregate over the table and are returned one row per constraint.
+    """
+    rows = df.select(*{*not_null, *foreign})
+    for i, (column, (target, target_column)) in enumerate(foreign.items()):
+        keys = (target.select(F.col(target_column).alias(column)).distinct()
+                .withColumn(f"_found{i}", F.lit(True)))
+        rows = rows.join(keys, column, "left")
+    checks = [(f"nn:{table}.{c}", F.col(c).isNull()) for c in not_null]
+    checks += [(f"fk:{table}.{c}", F.col(c).isNotNull() & F.col(f"_found{i}").isNull())
+               for i, c in enumerate(foreign)]
+    counts = rows.agg(*[F.count_if(test).alias(f"_c{i}") for i, (_, test) in enumerate(checks)])
+    stacked = F.array(*[F.struct(F.lit(name).alias("constraint_name"),
+                                 F.col(f"_c{i}").cast("bigint").alias("violations"))
+                        for i, (name, _) in enumerate(checks)])
+    return counts.select(F.inline(stacked))
 
 
 def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
@@ -70,25 +80,26 @@ def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
 
     Always one row per constraint (13), 0 when there are none. ``tables`` maps
     table names to frames: submission, submission_value, bank, bank_group,
-    country, country_group, country_code, form.
+    country, country_group, country_code, form. Each table is read once for its
+    key check and once for all its row checks.
     """
     s, v = tables["submission"], tables["submission_value"]
+    groups = tables["country_group"]
     checks = [
         _key_violations(s, "submission", "submission_id"),
         _key_violations(v, "submission_value", "submission_value_id"),
-        *[_count(s, f"nn:submission.{c}", F.col(c).isNull())
-          for c in ("country_id", "form_id", "bank_id")],
-        _count(v, "nn:submission_value.submission_id", F.col("submission_id").isNull()),
-        _foreign_violations(s, "submission", "bank_id", tables["bank"], "bank_id"),
-        _foreign_violations(s, "submission", "form_id", tables["form"], "form_id"),
-        _foreign_violations(s, "submission", "country_id", tables["country"], "country_id"),
-        _foreign_violations(v, "submission_value", "submission_id", s, "submission_id"),
-        _foreign_violations(tables["bank"], "bank", "bank_group_id", tables["bank_group"],
-                            "bank_group_id"),
-        _foreign_violations(tables["country"], "country", "country_group_id",
-                            tables["country_group"], "country_group_id"),
-        _foreign_violations(tables["country_code"], "country_code", "country_group_id",
-                            tables["country_group"], "country_group_id"),
+        _row_checks(s, "submission", ("country_id", "form_id", "bank_id"), {
+            "bank_id": (tables["bank"], "bank_id"),
+            "form_id": (tables["form"], "form_id"),
+            "country_id": (tables["country"], "country_id")}),
+        _row_checks(v, "submission_value", ("submission_id",),
+                    {"submission_id": (s, "submission_id")}),
+        _row_checks(tables["bank"], "bank", (),
+                    {"bank_group_id": (tables["bank_group"], "bank_group_id")}),
+        _row_checks(tables["country"], "country", (),
+                    {"country_group_id": (groups, "country_group_id")}),
+        _row_checks(tables["country_code"], "country_code", (),
+                    {"country_group_id": (groups, "country_group_id")}),
     ]
     return reduce(DataFrame.unionByName, checks)
 
