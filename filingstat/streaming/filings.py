@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from filingstat.operators.facts import describe_facts, explode_facts
 from filingstat.operators.joins import bank_groups
-from filingstat.operators.keys import HIGH_WATER_COLUMNS, high_water, prefix_offsets
+from filingstat.operators.keys import (HIGH_WATER_COLUMNS, high_water, prefix_offsets,
+                                      read_high_water)
 from filingstat.plans.ingest import load_facts, reject_report, submission_rows, value_rows
 from filingstat.sources.filings import scan_filings
 
@@ -74,24 +75,35 @@ def _run(query) -> None:
 
 # ---- continuous ingestion ---------------------------------------------------
 
-def ingest_batch(batch: DataFrame, batch_id: int, store: str, stored_values: DataFrame,
+def _batch_marks(spark: SparkSession, store: str, batch_id: int,
+                 base_marks: tuple[int, int, int]) -> tuple[int, int, int]:
+    """Id counters before ``batch_id``: the stored ones, raised by earlier batches.
+
+    Each batch leaves a one-row file with the greatest ids it assigned, so this
+    reads one small row per earlier batch instead of every loaded value.
+    """
+    earlier = _earlier_batches(spark, f"{store}/_marks", batch_id)
+    if earlier is None:
+        return base_marks
+    row = earlier.agg(*[F.max(c).alias(c) for c in HIGH_WATER_COLUMNS]).first()
+    return tuple(base if row[c] is None else max(base, int(row[c]))
+                 for base, c in zip(base_marks, HIGH_WATER_COLUMNS))
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, store: str, base_marks: tuple[int, int, int],
                  bank: DataFrame, bank_group: DataFrame, form: DataFrame) -> None:
     """Load one micro-batch of filings into the tables under ``store``.
 
-    Ids continue from the greatest of the stored counters (``stored_values``) and
-    of the values loaded by earlier batches. Value rows are written before fact
-    rows; rejected filings and a load log (filing id with its fact ids) go along.
+    Ids continue from the stored counters (``base_marks``) raised by the ids of
+    earlier batches. Value rows are written before fact rows; rejected filings, a
+    load log (filing id with its fact ids) and the batch's id marks go along.
+    Everything is written to this batch's own folders, so a replay overwrites it.
     """
     spark = batch.sparkSession
-    marks = high_water(stored_values)
-    earlier = _earlier_batches(spark, f"{store}/submission_value", batch_id)
-    if earlier is not None:
-        marks = marks.unionByName(high_water(earlier))
-    row = marks.agg(*[F.max(c).alias(c) for c in HIGH_WATER_COLUMNS]).first()
+    marks = _batch_marks(spark, store, batch_id, base_marks)
     scanned = scan_filings(batch).persist()
     try:
-        facts = load_facts(scanned, tuple(int(row[c]) for c in HIGH_WATER_COLUMNS),
-                           bank, bank_group, form).persist()
+        facts = load_facts(scanned, marks, bank, bank_group, form).persist()
         value_rows(facts).write.mode("overwrite").parquet(
             _batch_path(f"{store}/submission_value", batch_id))
         submission_rows(facts).write.mode("overwrite").parquet(
@@ -100,6 +112,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, store: str, stored_values: Dat
             _batch_path(f"{store}/load_log", batch_id))
         reject_report(scanned).write.mode("overwrite").parquet(
             _batch_path(f"{store}/filing_reject", batch_id))
+        high_water(facts).write.mode("overwrite").parquet(
+            _batch_path(f"{store}/_marks", batch_id))
         facts.unpersist()
     finally:
         scanned.unpersist()
@@ -115,10 +129,12 @@ def stream_ingest(stream: DataFrame, store: str, checkpoint: str, stored_values:
                   available_now: bool = True):
     """Load filings continuously as they land; returns the streaming query.
 
-    With ``available_now`` the query loads everything present and stops.
+    The stored counters are read once when the query starts. With
+    ``available_now`` the query loads everything present and stops.
     """
+    base_marks = read_high_water(stored_values)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: ingest_batch(df, bid, store, stored_values,
+              .foreachBatch(lambda df, bid: ingest_batch(df, bid, store, base_marks,
                                                          bank, bank_group, form)))
     if available_now:
         writer = writer.trigger(availableNow=True)
