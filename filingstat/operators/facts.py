@@ -6,6 +6,8 @@ load runs as one narrow stage per filing partition with no shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ PERIOD_KEY = "period"
 CONCEPT_KEY = "concept"
 
 
+def combine(*frames: DataFrame) -> DataFrame:
+    """Stack fact frames whose columns differ, aligned by name, duplicates kept."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def explode_facts(scanned: DataFrame) -> DataFrame:
     """One row per fact of every accepted filing, in document order.
 

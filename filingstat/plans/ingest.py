@@ -57,14 +57,19 @@ def reject_report(scanned: DataFrame) -> DataFrame:
 
 
 def load_facts(scanned: DataFrame, marks: tuple[int, int, int], bank: DataFrame,
-               bank_group: DataFrame, form: DataFrame) -> DataFrame:
-    """Every fact of the accepted filings, numbered after ``marks`` and enriched."""
+               bank_group: DataFrame, form: DataFrame,
+               attributes: dict[str, int] | None = None) -> DataFrame:
+    """Every fact of the accepted filings, numbered after ``marks`` and enriched.
+
+    ``attributes`` overrides the load attributes the filings do not carry
+    (``currency_id``, ``country_id``, ``submission_period_id``).
+    """
     offsets = filing_offsets(scanned)
     numbered = scanned.where(F.col("accepted")).join(offsets, "filing_id")
     facts = attach_ids(describe_facts(explode_facts(numbered)), marks)
     facts = enrich(facts, bank, bank_group, form)
     return facts.withColumns({
-        **{k: F.lit(v).cast("int") for k, v in DEFAULT_ATTRIBUTES.items()},
+        **{k: F.lit(v).cast("int") for k, v in {**DEFAULT_ATTRIBUTES, **(attributes or {})}.items()},
         "secondary_category": F.lit(None).cast("string"),
         "timestamp": F.lit(None).cast("timestamp_ntz"),
         "dimensions": F.col("cell_dimensions"),

@@ -91,3 +91,9 @@ class Catalog:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.table(name)
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` readable from SQL as the temporary view ``name``."""
+    df.createOrReplaceTempView(name)
+    return df

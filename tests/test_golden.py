@@ -158,3 +158,20 @@ def test_member_selection_laws(spark, golden):
     assert count(narrower) <= count(base) <= count(wider)
     assert count({"CUD": []}) == 0
     assert count({"MCB": [None]}) == 2
+
+
+def test_model_and_seeds(spark):
+    from filingstat.operators.facts import combine
+    from filingstat.sources.model import SCHEMAS, create_model, seed_bank_groups, seed_banks
+    store = tempfile.mkdtemp(prefix="filingstat-model-")
+    create_model(spark, store)
+    for name, schema in SCHEMAS.items():
+        df = spark.read.parquet(f"{store}/{name}.parquet")
+        assert df.count() == 0 and df.schema.names == schema.names
+    groups = {r.bank_id: r.bank_group for r in
+              seed_banks(spark).join(seed_bank_groups(spark).drop("bank_id"), "bank_group_id")
+              .collect()}
+    assert groups == {1: "CTBK", 2: "PBBK", 3: "PBBK", 4: "PBBS", 5: "PBNB", 6: "PBNS"}
+    a = spark.createDataFrame([(1, "x")], "id int, a string")
+    b = spark.createDataFrame([(1, 2.0)], "id int, b double")
+    assert combine(a, b, a).count() == 3 and combine(a, b).columns == ["id", "a", "b"]
