@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingstat.functions.codes import file_name as file_name_of
+from filingstat.operators.keys import prefix_offsets
 
 # Ship this module's helpers with the UDF, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -190,14 +191,20 @@ def scan_filings(filing: DataFrame) -> DataFrame:
 
 
 def read_filing_files(spark, path: str) -> DataFrame:
-    """Read every file below ``path`` as one filing row (``file_path``, ``body``).
+    """Read every file below ``path`` as one filing row, like the landing table.
 
-    Each file is one whole document, so it is read as a single text value and
-    keeps its full path; ``received_at`` is the file's modification time.
+    Each file is one whole document, read as a single text value with its full
+    path; ``received_at`` is the file's modification time and ``filing_id``
+    numbers the files 1, 2, ... in order of arrival (then path), using the
+    distributed numbering of :func:`filingstat.operators.keys.prefix_offsets`.
+    Spark skips files whose names start with ``_`` or ``.``.
     """
     raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
            .text(path))
-    return raw.select(
+    files = raw.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.col("value").alias("body"))
+        F.col("value").alias("body"), F.lit(1).alias("_one"))
+    numbered = prefix_offsets(files, ["received_at", "file_path"], "_one")
+    return numbered.select((F.col("offset") + 1).alias("filing_id"), "file_path",
+                           "received_at", "body")
