@@ -458,6 +458,16 @@ def member_catalogue(spark: SparkSession, base: str) -> DataFrame:
     return stats.member_catalogue(_cat(spark, base).submission)
 
 
+def filing_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Days from each reporting date to the first and last load of a bank's return."""
+    return stats.filing_latency(_cat(spark, base).submission)
+
+
+def resubmission_log(spark: SparkSession, base: str) -> DataFrame:
+    """Deliveries and resubmissions per bank, form and period named in file names."""
+    return quality.resubmission_log(_cat(spark, base).filing)
+
+
 def value_anomaly_model(spark: SparkSession, base: str) -> DataFrame:
     """Incoming facts scored against each form cell's usual stored amounts."""
     c = _cat(spark, base)

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingstat.functions.codes import bank_id
+from filingstat.functions.codes import bank_id, file_name, form_id
 from filingstat.functions.signatures import parse_signature
 from filingstat.functions.values import DATETIME_PATTERN, strip_space
 from filingstat.operators.joins import bank_groups
@@ -230,3 +230,25 @@ def _mode(counts: DataFrame, key: str, value: str, alias: str) -> DataFrame:
     order = Window.partitionBy(key).orderBy(F.col("n").desc(), F.col(value))
     return (counts.withColumn("_rank", F.row_number().over(order))
             .where(F.col("_rank") == 1).select(key, F.col(value).alias(alias)))
+
+
+def resubmission_log(filing: DataFrame) -> DataFrame:
+    """Deliveries per bank, form and period named in the file name.
+
+    A ``_r<N>`` suffix before the extension marks the N-th resubmission. Per
+    bank, form and named period (``YYYY-MM``, NULL when absent): deliveries,
+    resubmissions, the highest revision number and first and last receipt.
+    """
+    name = file_name(F.col("file_path"))
+    revision = F.regexp_extract(name, r"_r([0-9]+)(\.[^.]*)?$", 1)
+    rows = filing.select(
+        bank_id(name).alias("bank_id"), form_id(name).alias("form_id"),
+        F.nullif(F.regexp_extract(name, r"([0-9]{4}-[0-9]{2})", 1), F.lit("")).alias("name_period"),
+        F.when(revision != "", revision.cast("int")).otherwise(F.lit(0)).alias("revision"),
+        "received_at")
+    return rows.groupBy("bank_id", "form_id", "name_period").agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(F.col("revision") > 0).alias("resubmissions"),
+        F.max("revision").alias("max_revision"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"))
