@@ -42,7 +42,13 @@ def enrich(facts: DataFrame, bank: DataFrame, bank_group: DataFrame,
     on the facts are replaced. Each is NULL when a link is missing.
     """
     drop = [c for c in ("bank_name", "bank_group", "form_name") if c in facts.columns]
-    out = facts.drop(*drop).join(bank_groups(bank, bank_group), "bank_id", "left")
+    # Each lookup is joined to the facts on its own: a single small table is sized
+    # from its files and broadcast at planning time, while a lookup-to-lookup join
+    # would be estimated as the product of both and shuffle the facts instead.
+    banks = bank.select("bank_id", "bank_name", F.col("bank_group_id").alias("_group_id"))
+    groups = bank_group.select(F.col("bank_group_id").alias("_group_id"), "bank_group")
+    out = (facts.drop(*drop).join(banks, "bank_id", "left")
+           .join(groups, "_group_id", "left").drop("_group_id"))
     if form is not None:
         out = out.join(form.select("form_id", F.col("form").alias("form_name")),
                        "form_id", "left")
