@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from filingstat.functions.codes import bank_id, file_name, form_id
 from filingstat.functions.signatures import parse_signature
 from filingstat.functions.values import DATETIME_PATTERN, strip_space
-from filingstat.operators.joins import bank_groups
+from filingstat.operators.joins import enrich
 
 # Stored member columns and the dimension key each comes from.
 MEMBER_KEYS = {
@@ -165,11 +165,9 @@ def signature_consistency(submission: DataFrame) -> DataFrame:
 def stale_bank_group(submission: DataFrame, bank: DataFrame,
                      bank_group: DataFrame) -> DataFrame:
     """Stored facts whose copied bank group differs from the bank's current group."""
-    current = bank_groups(bank, bank_group).select(
-        "bank_id", F.col("bank_group").alias("current_group"))
-    rows = (submission.where(F.col("bank_group").isNotNull())
-            .select("submission_id", "bank_id", F.col("bank_group").alias("stored_group"))
-            .join(current, "bank_id", "left"))
+    stored = (submission.where(F.col("bank_group").isNotNull())
+              .select("submission_id", "bank_id", F.col("bank_group").alias("stored_group")))
+    rows = enrich(stored, bank, bank_group).withColumnRenamed("bank_group", "current_group")
     return (rows.where(F.col("current_group").isNull()
                        | (F.col("stored_group") != F.col("current_group")))
             .select("submission_id", "bank_id", "stored_group", "current_group"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingstat.operators.facts import describe_facts, explode_facts
-from filingstat.operators.joins import bank_groups
+from filingstat.operators.joins import enrich
 from filingstat.operators.keys import (HIGH_WATER_COLUMNS, high_water, prefix_offsets,
                                       read_high_water)
 from filingstat.plans.ingest import load_facts, reject_report, submission_rows, value_rows
@@ -158,8 +158,7 @@ def group_totals(stream: DataFrame, bank: DataFrame, bank_group: DataFrame) -> D
     checkpointed state store, so each batch only adds its own facts.
     """
     facts = describe_facts(explode_facts(scan_filings(stream)))
-    groups = bank_groups(bank, bank_group).select("bank_id", "bank_group")
-    rows = facts.join(groups, "bank_id", "left")
+    rows = enrich(facts, bank, bank_group)
     return rows.groupBy(*TOTAL_KEY).agg(
         F.sum("numeric_position").alias("total"), F.count("*").alias("n_facts"))
 
