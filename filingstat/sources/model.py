@@ -7,33 +7,10 @@ them, so :func:`filingstat.operators.quality.constraint_check` counts violations
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from filingstat.sources.tables import (AGGREGATION_SCHEMA, SUBMISSION_SCHEMA,
+from filingstat.sources.tables import (AGGREGATION_SCHEMA, LOOKUP_SCHEMAS, SUBMISSION_SCHEMA,
                                        SUBMISSION_VALUE_SCHEMA, table_path)
 
-
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in fields])
-
-
-LOOKUP_SCHEMAS = {
-    "bank": _schema(("bank_id", T.IntegerType()), ("bank_name", T.StringType()),
-                    ("bank_group_id", T.IntegerType()), ("bank_type_id", T.IntegerType())),
-    "bank_group": _schema(("bank_group_id", T.IntegerType()), ("bank_id", T.IntegerType()),
-                          ("bank_group", T.StringType())),
-    "country": _schema(("country_id", T.IntegerType()), ("country_group_id", T.IntegerType())),
-    "country_group": _schema(("country_group_id", T.IntegerType()),
-                             ("country_group", T.StringType())),
-    "country_code": _schema(("country_code_id", T.IntegerType()),
-                            ("country_group_id", T.IntegerType()),
-                            ("country_code", T.StringType()), ("country_name", T.StringType())),
-    "factor": _schema(("factor_id", T.IntegerType()), ("factor_name", T.StringType()),
-                      ("factor_value", T.DecimalType(18, 6)), ("factor_desc", T.StringType())),
-    "form": _schema(("form_id", T.IntegerType()), ("form", T.StringType()),
-                    ("form_description", T.StringType())),
-}
-
 SCHEMAS = {
     "submission": SUBMISSION_SCHEMA,
     "submission_value": SUBMISSION_VALUE_SCHEMA,

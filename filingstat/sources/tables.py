@@ -1,8 +1,7 @@
 """Stored tables: names, declared schemas and readers.
 
 Tables live as one Parquet data set each under a base folder
-(``<base>/<name>.parquet``). Readers never infer a schema from data at load time
-for the JSON documents; the stored Parquet tables carry their own schema.
+(``<base>/<name>.parquet``) and are read with the schemas declared here.
 """
 
 from __future__ import annotations
@@ -51,6 +50,35 @@ SUBMISSION_VALUE_SCHEMA = T.StructType([
     T.StructField("tab_value", T.StringType()),
 ])
 
+FILING_SCHEMA = T.StructType([
+    T.StructField("filing_id", T.LongType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("body", T.StringType()),
+])
+
+
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+LOOKUP_SCHEMAS = {
+    "bank": _schema(("bank_id", T.IntegerType()), ("bank_name", T.StringType()),
+                    ("bank_group_id", T.IntegerType()), ("bank_type_id", T.IntegerType())),
+    "bank_group": _schema(("bank_group_id", T.IntegerType()), ("bank_id", T.IntegerType()),
+                          ("bank_group", T.StringType())),
+    "country": _schema(("country_id", T.IntegerType()), ("country_group_id", T.IntegerType())),
+    "country_group": _schema(("country_group_id", T.IntegerType()),
+                             ("country_group", T.StringType())),
+    "country_code": _schema(("country_code_id", T.IntegerType()),
+                            ("country_group_id", T.IntegerType()),
+                            ("country_code", T.StringType()), ("country_name", T.StringType())),
+    "factor": _schema(("factor_id", T.IntegerType()), ("factor_name", T.StringType()),
+                      ("factor_value", T.DecimalType(18, 6)), ("factor_desc", T.StringType())),
+    "form": _schema(("form_id", T.IntegerType()), ("form", T.StringType()),
+                    ("form_description", T.StringType())),
+}
+
 AGGREGATION_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("cycle_id", T.IntegerType()),
@@ -61,13 +89,31 @@ AGGREGATION_SCHEMA = T.StructType([
 ])
 
 
+# Declared schema of every stored table, so reads never infer one from files.
+TABLE_SCHEMAS = {
+    "filing": FILING_SCHEMA,
+    "submission": SUBMISSION_SCHEMA,
+    "submission_value": SUBMISSION_VALUE_SCHEMA,
+    "aggregation": AGGREGATION_SCHEMA,
+    **LOOKUP_SCHEMAS,
+}
+
+
 def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one stored table ``<base>/<name>.parquet``."""
-    return spark.read.parquet(table_path(base, name))
+    """Read one stored table ``<base>/<name>.parquet``.
+
+    Tables of the data model are read with their declared schema: Spark then
+    skips the job that reads every file footer to infer one, which on a large
+    folder means touching thousands of files before any work starts.
+    """
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(base, name))
 
 
 class Catalog:

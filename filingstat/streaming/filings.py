@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from filingstat.operators.facts import describe_facts, explode_facts
 from filingstat.operators.joins import enrich
@@ -23,13 +22,7 @@ from filingstat.operators.keys import (HIGH_WATER_COLUMNS, high_water, prefix_of
                                       read_high_water)
 from filingstat.plans.ingest import load_facts, reject_report, submission_rows, value_rows
 from filingstat.sources.filings import scan_filings
-
-FILING_SCHEMA = T.StructType([
-    T.StructField("filing_id", T.LongType()),
-    T.StructField("file_path", T.StringType()),
-    T.StructField("received_at", T.TimestampNTZType()),
-    T.StructField("body", T.StringType()),
-])
+from filingstat.sources.tables import FILING_SCHEMA
 
 BATCH = "load_batch"
 

@@ -6,6 +6,7 @@ named selections, and facts that repeat, lack an amount or lack a signature.
 
 from __future__ import annotations
 
+import decimal
 import json
 import tempfile
 
@@ -72,8 +73,9 @@ def golden(spark):
     spark.createDataFrame([(g, None, n) for g, n in GROUPS],
                           "bank_group_id int, bank_id int, bank_group string") \
         .write.parquet(f"{base}/bank_group.parquet")
-    spark.createDataFrame([(1, "TRANSITEM_ADD", 0.6, ""), (2, "TRANSITEM_SUB", 0.4, "")],
-                          "factor_id int, factor_name string, factor_value double, factor_desc string") \
+    spark.createDataFrame([(1, "TRANSITEM_ADD", decimal.Decimal("0.6"), ""),
+                           (2, "TRANSITEM_SUB", decimal.Decimal("0.4"), "")],
+                          "factor_id int, factor_name string, factor_value decimal(18,6), factor_desc string") \
         .write.parquet(f"{base}/factor.parquet")
     spark.createDataFrame([(1, 1)], "country_id int, country_group_id int") \
         .write.parquet(f"{base}/country.parquet")
