@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingstat.operators.joins import fact_value_join
+from filingstat.operators.joins import distinct_values, fact_value_join
 from filingstat.operators.versions import current_fact_rows
 
 CELL = ("tab_value", "x_axis_value", "y_axis_value")
@@ -32,8 +32,8 @@ def signed_log(value: Column) -> Column:
 def history_amounts(submission: DataFrame, values: DataFrame) -> DataFrame:
     """Stored amounts of current fact versions, one per value row id, per cell."""
     facts = current_fact_rows(submission).select("submission_id")
-    distinct_values = values.dropDuplicates(["submission_value_id"])
-    rows = fact_value_join(facts, distinct_values, ("numeric_position",) + CELL)
+    rows = fact_value_join(facts, distinct_values(values, ("numeric_position",) + CELL),
+                           ("numeric_position",) + CELL)
     return rows.where(F.col("numeric_position").isNotNull()).select(*CELL, "numeric_position")
 
 

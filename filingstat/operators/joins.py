@@ -26,6 +26,17 @@ def fact_value_join(submission: DataFrame, submission_value: DataFrame,
     return submission.join(values, "submission_id", "left")
 
 
+def distinct_values(values: DataFrame, columns: tuple[str, ...] = VALUE_COLUMNS) -> DataFrame:
+    """Value rows once per ``submission_value_id``, with ``submission_id`` and ``columns``.
+
+    Rows sharing a value id are copies, so a ``distinct`` over the needed columns
+    keeps exactly one of them; unlike dropping duplicates by id alone, it runs as
+    a partial hash aggregate before the shuffle.
+    """
+    cols = ["submission_id", *dict.fromkeys(("submission_value_id",) + tuple(columns))]
+    return values.select(*cols).distinct()
+
+
 def bank_groups(bank: DataFrame, bank_group: DataFrame) -> DataFrame:
     """``bank_id, bank_name, bank_group``: each bank with its current group name."""
     groups = bank_group.select("bank_group_id", "bank_group")

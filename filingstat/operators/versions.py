@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingstat.operators.joins import distinct_values
 from filingstat.operators.keys import rank_within
 
 FACT_KEY = ("bank_id", "form_id", "reference_date", "data_point_signature")
@@ -26,8 +27,7 @@ def keyed_facts(submission: DataFrame) -> DataFrame:
 
 def value_totals(values: DataFrame) -> DataFrame:
     """Per ``submission_id``: sum of non-NULL amounts, each value row id once."""
-    distinct_values = values.dropDuplicates(["submission_value_id"])
-    return (distinct_values.groupBy("submission_id")
+    return (distinct_values(values, ("numeric_position",)).groupBy("submission_id")
             .agg(F.sum("numeric_position").alias("numeric_position")))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filingstat.functions.signatures import cell_signature
-from filingstat.operators.joins import country_groups, enrich, fact_value_join
+from filingstat.operators.joins import country_groups, distinct_values, enrich, fact_value_join
 from filingstat.operators.versions import current_fact_rows
 
 # The date the box-code and country reports are pinned to by default.
@@ -101,8 +101,7 @@ def bank_group_report_current(submission: DataFrame, values: DataFrame, bank: Da
     """
     facts = enrich(current_fact_rows(submission).select(*FACT_K, "submission_id", "bank_id"),
                    bank, bank_group)
-    distinct_values = values.dropDuplicates(["submission_value_id"])
-    return grouped_sum(fact_value_join(facts, distinct_values), ("bank_group",))
+    return grouped_sum(fact_value_join(facts, distinct_values(values)), ("bank_group",))
 
 
 def bank_group_report_as_of_load(submission: DataFrame, values: DataFrame, bank: DataFrame,
