@@ -88,3 +88,30 @@ def test_history_ids_continue(spark):
     dates = {r.aggregate_dps_name: r.reporting_date for r in one}
     assert dates["b"] is None and str(dates["total_transit_item_deductions"]) == "2022-04-01 00:00:00"
     assert history_rows is not None
+
+
+def test_upsert_rewrites_only_touched_dates(spark):
+    import os
+
+    c = Catalog(spark, data_dir("sf0.01"))
+    store = _store()
+    ingest.upsert(spark, c.filing, store, c.bank, c.bank_group, c.form)
+    part = f"{store}/submission.parquet"
+
+    def listing():
+        return {d: sorted(os.listdir(os.path.join(part, d)))
+                for d in os.listdir(part) if d.startswith("reference_date=")}
+
+    before = listing()
+    reload = c.filing.where(F.col("file_path").contains("2023-01")
+                            & ~F.col("file_path").rlike("_r[0-9]+"))
+    touched = {r[0] for r in ingest.ingest_rows(reload, c.submission_value, c.bank,
+                                                c.bank_group, c.form)
+               .select("reference_date").distinct().collect()}
+    ingest.upsert(spark, reload, store, c.bank, c.bank_group, c.form)
+    after = listing()
+    untouched = [d for d in before
+                 if not any(d == "reference_date=" + (t or "").replace(":", "%3A") for t in touched)]
+    assert untouched, "every date was touched"
+    for d in untouched:
+        assert after[d] == before[d], d
