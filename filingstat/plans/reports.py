@@ -187,8 +187,7 @@ def compare_reports(left: DataFrame, right: DataFrame, names: tuple[str, str],
     ln, rn = names
 
     def tagged(df, side):
-        return df.select(*K, *extra, F.lit(side).alias("_side"), F.col(SUM).alias("_v"),
-                         F.lit(1).alias("_present"))
+        return df.select(*K, *extra, F.lit(side).alias("_side"), F.col(SUM).alias("_v"))
 
     stacked = tagged(left, ln).unionByName(tagged(right, rn))
     sums = stacked.groupBy(*K, *extra).agg(

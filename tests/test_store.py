@@ -7,7 +7,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from filingstat.plans import ingest, refresh
-from filingstat.plans.aggregates import history_rows
 from filingstat.sources.tables import Catalog
 from tests.conftest import data_dir
 
@@ -87,7 +86,6 @@ def test_history_ids_continue(spark):
     assert sorted(r.id for r in one) == [1, 2, 3] and sorted(r.id for r in two) == [4, 5, 6]
     dates = {r.aggregate_dps_name: r.reporting_date for r in one}
     assert dates["b"] is None and str(dates["total_transit_item_deductions"]) == "2022-04-01 00:00:00"
-    assert history_rows is not None
 
 
 def test_upsert_rewrites_only_touched_dates(spark):
