@@ -197,3 +197,30 @@ def compare_reports(left: DataFrame, right: DataFrame, names: tuple[str, str],
     differ = ((a.isNull() != b.isNull())
               | (a.isNotNull() & b.isNotNull() & ~_close(a, b, tolerance)))
     return sums.where(differ).withColumn("excess", a - b)
+
+
+# Names under which the snapshot and the flash reports are published for SQL.
+VIEW_NAMES = {
+    "snapshot": "submission_latest",
+    "box_code": "flash_report_boxcode_aggregates",
+    "bank_group": "flash_report_bankgroup_aggregates",
+    "country": "flash_report_countrygroup_aggregates",
+}
+
+
+def publish_views(submission: DataFrame, values: DataFrame, bank: DataFrame,
+                  bank_group: DataFrame, as_of: str = PINNED_DATE) -> dict[str, str]:
+    """Publish the snapshot and the three flash reports as temporary SQL views.
+
+    The views are plans, not copies: each query against them reads the current
+    fact tables. Returns the view name of each.
+    """
+    frames = {
+        "snapshot": snapshot(submission, as_of),
+        "box_code": box_code_report(submission, values, as_of),
+        "bank_group": bank_group_report(submission, values, bank, bank_group),
+        "country": country_report(submission, values, as_of),
+    }
+    for key, df in frames.items():
+        df.createOrReplaceTempView(VIEW_NAMES[key])
+    return dict(VIEW_NAMES)

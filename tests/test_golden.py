@@ -177,3 +177,16 @@ def test_model_and_seeds(spark):
     a = spark.createDataFrame([(1, "x")], "id int, a string")
     b = spark.createDataFrame([(1, 2.0)], "id int, b double")
     assert combine(a, b, a).count() == 3 and combine(a, b).columns == ["id", "a", "b"]
+
+
+def test_published_views(spark, golden):
+    from filingstat.plans.reports import publish_views
+    from filingstat.sources.tables import Catalog
+    c = Catalog(spark, golden)
+    names = publish_views(c.submission, c.submission_value, c.bank, c.bank_group)
+    total = spark.sql(f"SELECT SUM(sum_numeric_position) FROM {names['box_code']}").first()[0]
+    assert total == 31
+    by_group = spark.sql(f"SELECT SUM(sum_numeric_position) FROM {names['bank_group']} "
+                         "WHERE reference_date = '2021-04-01T00:00:00'").first()[0]
+    assert by_group == total
+    assert spark.sql(f"SELECT COUNT(*) FROM {names['snapshot']}").first()[0] == 7
