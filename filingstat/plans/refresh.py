@@ -60,20 +60,21 @@ def changed_dates(current: DataFrame, previous: DataFrame | None) -> DataFrame:
 
 
 def _write_dates(spark: SparkSession, report: DataFrame, dates: DataFrame, path: str,
-                 staging: str, gone: list) -> None:
-    """Replace the partitions of ``dates`` in the report table at ``path``."""
-    fresh = report.join(dates, report["reference_date"].eqNullSafe(dates["reference_date"]),
-                        "left_semi")
+                 staging: str, whole: bool) -> None:
+    """Replace the partitions of ``dates`` in the report table at ``path``.
+
+    The new rows are staged first. Normally only the changed dates are swapped in
+    (dynamic partition overwrite). When a date has vanished from the facts there
+    are no rows to overwrite it with, so the whole report is rewritten instead
+    (``whole``), still from a staged copy.
+    """
+    fresh = report if whole else report.join(
+        dates, report["reference_date"].eqNullSafe(dates["reference_date"]), "left_semi")
     fresh.write.mode("overwrite").partitionBy("reference_date").parquet(staging)
     staged = spark.read.schema(fresh.schema).parquet(staging)
     staged.select(*report.columns).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("reference_date").parquet(path)
-    for value in gone:
-        # A date that vanished from the facts leaves no rows to overwrite with.
-        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-        fs, hpath = _hadoop_path(spark, f"{path}/reference_date={name}")
-        if fs.exists(hpath):
-            fs.delete(hpath, True)
+        .option("partitionOverwriteMode", "static" if whole else "dynamic") \
+        .partitionBy("reference_date").parquet(path)
 
 
 def refresh_reports(spark: SparkSession, store: str, submission: DataFrame,
@@ -107,7 +108,8 @@ def refresh_reports(spark: SparkSession, store: str, submission: DataFrame,
                 "country_report": reports.country_report(submission, values, as_of),
             }
             for name, report in built.items():
-                _write_dates(spark, report, dates, f"{store}/{name}", f"{staging}/{name}", gone)
+                _write_dates(spark, report, dates, f"{store}/{name}", f"{staging}/{name}",
+                             whole=bool(gone))
         # Fingerprints are written last: a run that stops early is redone in full.
         current.write.mode("overwrite").parquet(fp_path)
         return changed

@@ -113,3 +113,18 @@ def test_upsert_rewrites_only_touched_dates(spark):
     assert untouched, "every date was touched"
     for d in untouched:
         assert after[d] == before[d], d
+
+
+def test_refresh_drops_a_vanished_date(spark):
+    from filingstat.plans import reports
+    c = Catalog(spark, data_dir("sf0.001"))
+    store = _store()
+    args = (c.bank, c.bank_group)
+    refresh.refresh_reports(spark, store, c.submission, c.submission_value, *args)
+    day = c.submission.agg(F.min("reference_date")).first()[0]
+    fewer = c.submission.where(F.col("reference_date") != day)
+    assert refresh.refresh_reports(spark, store, fewer, c.submission_value, *args) == [day]
+    stored = refresh.read_report(spark, store, "bank_group_report")
+    expected = reports.bank_group_report(fewer, c.submission_value, *args)
+    assert stored.where(F.col("reference_date") == day).count() == 0
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
