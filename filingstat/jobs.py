@@ -269,11 +269,8 @@ def cross_bank_total(spark: SparkSession, base: str,
 def report_reconciliation(spark: SparkSession, base: str,
                           as_of: str = reports.PINNED_DATE) -> DataFrame:
     c = _cat(spark, base)
-    s, v = c.submission, c.submission_value
-    return reports.report_reconciliation(
-        reports.box_code_report(s, v, as_of),
-        reports.bank_group_report(s, v, c.bank, c.bank_group),
-        reports.country_report(s, v, as_of), as_of)
+    return reports.report_reconciliation(c.submission, c.submission_value, c.bank,
+                                         c.bank_group, as_of)
 
 
 def reload_inflation(spark: SparkSession, base: str) -> DataFrame:

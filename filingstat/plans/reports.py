@@ -151,23 +151,32 @@ def _close(a, b, tolerance: float):
     return F.abs(a - b) <= F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b))
 
 
-def report_reconciliation(box: DataFrame, by_group: DataFrame, by_country: DataFrame,
-                          as_of: str = PINNED_DATE, tolerance: float = 1e-9) -> DataFrame:
+def report_reconciliation(submission: DataFrame, values: DataFrame, bank: DataFrame,
+                          bank_group: DataFrame, as_of: str = PINNED_DATE,
+                          tolerance: float = 1e-9) -> DataFrame:
     """Check the flash reports agree on one date.
 
     ``box_sum`` is the box-code total; ``group_sum`` and ``country_sum`` the bank-group
-    and country reports summed over their extra key. The three are stacked and
-    grouped once by K instead of full outer joins, so the check costs one shuffle.
+    and country reports summed over their extra key. All three come from one scan
+    and one fact/value join: grouping sets total the joined rows by K, by K and
+    bank group, and by K and country in a single aggregate, and a second aggregate
+    per K sums the group and country totals.
     """
-    def tagged(df, source):
-        return df.select(*K, F.lit(source).alias("_src"), F.col(SUM).alias("_v"))
-
-    stacked = (tagged(box, "box")
-               .unionByName(tagged(by_group.where(F.col("reference_date") == as_of), "group"))
-               .unionByName(tagged(by_country, "country")))
-    sums = stacked.groupBy(*K).agg(*[
-        F.sum(F.when(F.col("_src") == s, F.col("_v"))).alias(f"{s}_sum")
-        for s in ("box", "group", "country")])
+    facts = enrich(_reportable(snapshot(submission, as_of))
+                   .select(*FACT_K, "submission_id", "bank_id", "country_id"), bank, bank_group)
+    rows = fact_value_join(facts, values)
+    per_set = (rows.groupingSets([list(K), [*K, "bank_group"], [*K, "country_id"]],
+                                 *K, "bank_group", "country_id")
+               .agg(F.sum("numeric_position").alias("_v"),
+                    F.grouping("bank_group").alias("_g"),
+                    F.grouping("country_id").alias("_c")))
+    is_box = (F.col("_g") == 1) & (F.col("_c") == 1)
+    is_group = (F.col("_g") == 0) & (F.col("_c") == 1)
+    is_country = (F.col("_g") == 1) & (F.col("_c") == 0)
+    sums = per_set.groupBy(*K).agg(
+        F.sum(F.when(is_box, F.col("_v"))).alias("box_sum"),
+        F.sum(F.when(is_group, F.col("_v"))).alias("group_sum"),
+        F.sum(F.when(is_country, F.col("_v"))).alias("country_sum"))
     b, g, c = F.col("box_sum"), F.col("group_sum"), F.col("country_sum")
     all_null = b.isNull() & g.isNull() & c.isNull()
     all_equal = (b.isNotNull() & g.isNotNull() & c.isNotNull()
