@@ -176,10 +176,16 @@ def stream_group_totals(stream: DataFrame, out: str, checkpoint: str, bank: Data
 
 
 def read_group_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The latest complete version of the streamed bank-group totals."""
-    versions = spark.read.parquet(out)
-    latest = versions.agg(F.max(BATCH)).first()[0]
-    return versions.where(F.col(BATCH) == latest).select(*TOTAL_KEY, "total", "n_facts")
+    """The latest complete version of the streamed bank-group totals.
+
+    Version folders are listed (one entry per batch) and only the newest is read.
+    """
+    fs, hpath = _hadoop(spark, out)
+    prefix = f"{BATCH}="
+    versions = [int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(hpath)
+                if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+    latest = spark.read.parquet(_batch_path(out, max(versions)))
+    return latest.select(*TOTAL_KEY, "total", "n_facts")
 
 
 # ---- daily arrivals ---------------------------------------------------------
