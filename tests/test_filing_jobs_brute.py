@@ -128,3 +128,42 @@ def test_quarantine_and_period_mismatch(spark, case):
     got_m = {(r.filing_id, r.position, r.name_period, r.fact_period)
              for r in jobs.filing_period_mismatch(spark, base).collect()}
     assert got_m == mism
+
+
+def _mode(counter):
+    if not counter:
+        return None
+    best = max(counter.values())
+    return min(k for k, v in counter.items() if v == best)
+
+
+def test_filing_entity_check(spark, case):
+    import collections
+    base, scans, facts = case
+    per_filing = collections.defaultdict(collections.Counter)
+    for (fid, _), (_, _, _, d, _, _) in facts.items():
+        entity = (d or {}).get("entity")
+        if entity is not None:
+            per_filing[fid][entity] += 1
+    per_bank = collections.defaultdict(collections.Counter)
+    for bank, sig in duckdb.sql(f"SELECT bank_id, data_point_signature FROM "
+                                f"read_parquet('{base}/submission.parquet')").fetchall():
+        try:
+            parsed = json.loads(sig) if sig is not None else None
+        except ValueError:
+            parsed = None
+        if isinstance(parsed, dict) and isinstance(parsed.get("entity"), str):
+            per_bank[bank][parsed["entity"]] += 1
+    want = set()
+    for fid, (reason, n, name) in scans.items():
+        if reason is not None or not n:
+            continue
+        m = re.search(r"BANK", name)
+        digits = re.match(r"[0-9]+", name[m.end():]) if m else None
+        bank = int(digits.group(0)) if digits else 3
+        got_f, got_e = _mode(per_filing[fid]), _mode(per_bank[bank])
+        if got_f is None or got_e is None or got_f != got_e:
+            want.add((fid, bank, got_f, got_e))
+    got = {(r.filing_id, r.bank_id, r.filing_entity, r.expected_entity)
+           for r in jobs.filing_entity_check(spark, base).collect()}
+    assert got == want
