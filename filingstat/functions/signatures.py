@@ -19,20 +19,44 @@ from pyspark.sql import functions as F
 
 ENTITY_KEY = "entity"
 
-_NON_ASCII = r"[^\x00-\x7F]"
+# Characters written as \uXXXX escapes beyond what Spark's JSON writer escapes:
+# DEL and everything outside ASCII.
+_TO_ESCAPE = r"[^\x00-\x7E]"
+
+# Spark's JSON writer escapes control characters without a short form in upper
+# case (\u001F); standard JSON output uses lower case. These are the escapes
+# with a letter: 0x0B, 0x0E, 0x0F and 0x1A to 0x1F.
+_UPPER_CONTROL_ESCAPES = ("000B", "000E", "000F", "001A", "001B", "001C", "001D", "001E",
+                          "001F")
+
+
+def _lower_control_escapes(text: Column) -> Column:
+    """Rewrite upper-case control escapes in lower case.
+
+    Only escapes preceded by an even number of backslashes are real escapes; an
+    escaped backslash followed by the same letters is data and stays as it is.
+    """
+    fixed = text
+    for code in _UPPER_CONTROL_ESCAPES:
+        fixed = F.regexp_replace(fixed, r"(?<!\\)((?:\\\\)*)\\u" + code,
+                                 "$1\\\\u" + code.lower())
+    return F.when(text.rlike(r"\\u00[01][A-F]"), fixed).otherwise(text)
 
 
 def ascii_escape(text: Column) -> Column:
-    """Escape every non-ASCII character of JSON text as ``\\uXXXX`` (lower-case hex)."""
+    """Write JSON text with DEL and every non-ASCII character as ``\\uXXXX``
+    (lower-case hex, UTF-16 surrogate pairs beyond the BMP), and control-character
+    escapes in lower case."""
+    text = _lower_control_escapes(text)
     chars = F.regexp_extract_all(text, F.lit(r"(?s)."), 0)
     escaped = F.transform(
         chars,
         lambda c: F.when(
-            c.rlike(_NON_ASCII),
+            c.rlike(_TO_ESCAPE),
             F.regexp_replace(F.lower(F.hex(F.encode(c, "UTF-16BE"))), "(.{4})", r"\\u$1"),
         ).otherwise(c),
     )
-    return F.when(text.rlike(_NON_ASCII), F.array_join(escaped, "")).otherwise(text)
+    return F.when(text.rlike(_TO_ESCAPE), F.array_join(escaped, "")).otherwise(text)
 
 
 def canonical_json(members: Column, drop_keys: tuple[str, ...] = ()) -> Column:
