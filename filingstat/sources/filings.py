@@ -16,6 +16,7 @@ expression.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -73,9 +74,24 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
+
+
+def _encodable(value) -> bool:
+    """False when parsed JSON holds a lone surrogate, which no UTF-8 text can carry."""
+    try:
+        json.dumps(_plain(value), ensure_ascii=False).encode("utf-8")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def _loads(text: str):
-    return json.loads(text, object_pairs_hook=_Object, parse_float=_Number,
-                      parse_int=_Number, parse_constant=_reject_constant)
+    doc = json.loads(text, object_pairs_hook=_Object, parse_float=_Number,
+                     parse_int=_Number, parse_constant=_reject_constant)
+    if _SURROGATE_ESCAPE.search(text) and not _encodable(doc):
+        raise ValueError("lone surrogate escape")
+    return doc
 
 
 def _member(obj, key):

@@ -40,6 +40,9 @@ def test_acceptance_rules():
     assert parse_document('{"facts": []}')["reason"] == "no_facts_object"
     assert parse_document('[1, 2]')["reason"] == "no_facts_object"
     assert parse_document('{"other": {}}')["reason"] == "no_facts_object"
+    assert parse_document('{"facts": {"f\\ud800": {"value": "1"}}}')["reason"] == "not_json"
+    paired = parse_document('{"facts": {"f": {"value": "\\ud83d\\ude00"}}}')
+    assert paired["accepted"] and paired["facts"][0]["value_text"] == "\U0001F600"
     empty = parse_document('{"facts": {}}')
     assert empty["accepted"] and empty["reason"] == "empty" and empty["fact_count"] == 0
 
@@ -68,6 +71,7 @@ def test_members_signature_cell_and_amount(spark):
         (4, "in/other_bt.json", None, doc({"f1": fact("5", {"concept": "c"})})),
         (5, "in/BANK10_bt.json", None, '{"facts": {}}'),
         (6, "in/BANK007x.json", None, '{"facts": {"f1": '),
+        (7, "in/BANK9_bt.json", None, '{"facts": {"f\\ud800": {"value": "1"}}}'),
     ]
     described = describe_facts(explode_facts(scan_filings(_filings(spark, rows))))
     got = {(r.filing_id, r.position): r for r in described.collect()}
@@ -91,7 +95,7 @@ def test_members_signature_cell_and_amount(spark):
     assert '"eba_dim:RPR"' in got[(2, 1)].data_point_signature
     assert got[(3, 1)].form_id == 1
     assert got[(4, 1)].bank_id == 3 and got[(4, 1)].Base is None
-    assert (5, 1) not in got and (6, 1) not in got
+    assert (5, 1) not in got and (6, 1) not in got and (7, 1) not in got
     reasons = {(r.filing_id, r.position, r.reason) for r in quarantine(described).collect()}
     assert (1, 1, "bad_value") in reasons and (1, 4, "no_cell") in reasons
     assert (1, 5, "extra_cell_info") in reasons and (4, 1, "no_period") in reasons
