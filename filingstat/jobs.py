@@ -203,21 +203,25 @@ def submission_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 def box_code_report(spark: SparkSession, base: str,
                     as_of: str = reports.PINNED_DATE) -> DataFrame:
+    """Box-code flash report: total per data point and form cell on one date."""
     c = _cat(spark, base)
     return reports.box_code_report(c.submission, c.submission_value, as_of)
 
 
 def box_code_report_latest(spark: SparkSession, base: str) -> DataFrame:
+    """Box-code flash report on the latest reporting date of the whole table."""
     c = _cat(spark, base)
     return reports.box_code_report_latest(c.submission, c.submission_value)
 
 
 def bank_group_report(spark: SparkSession, base: str) -> DataFrame:
+    """Bank-group flash report: total per data point, form cell and bank group."""
     c = _cat(spark, base)
     return reports.bank_group_report(c.submission, c.submission_value, c.bank, c.bank_group)
 
 
 def bank_group_report_current(spark: SparkSession, base: str) -> DataFrame:
+    """Bank-group flash report counting only the current version of each fact."""
     c = _cat(spark, base)
     return reports.bank_group_report_current(c.submission, c.submission_value, c.bank,
                                              c.bank_group)
@@ -239,6 +243,7 @@ def median_load_id(submission: DataFrame) -> int:
 
 def bank_group_report_as_of_load(spark: SparkSession, base: str,
                                  as_of_id: int | None = None) -> DataFrame:
+    """Bank-group flash report as it stood after a load (default: the median load)."""
     c = _cat(spark, base)
     if as_of_id is None:
         as_of_id = median_load_id(c.submission)
@@ -248,12 +253,14 @@ def bank_group_report_as_of_load(spark: SparkSession, base: str,
 
 def country_report(spark: SparkSession, base: str,
                    as_of: str = reports.PINNED_DATE) -> DataFrame:
+    """Country flash report: total per data point, form cell and country on one date."""
     c = _cat(spark, base)
     return reports.country_report(c.submission, c.submission_value, as_of)
 
 
 def country_group_report(spark: SparkSession, base: str,
                          as_of: str = reports.PINNED_DATE) -> DataFrame:
+    """Country flash report rolled up to country groups."""
     c = _cat(spark, base)
     return reports.country_group_report(
         reports.country_report(c.submission, c.submission_value, as_of),
@@ -262,18 +269,21 @@ def country_group_report(spark: SparkSession, base: str,
 
 def cross_bank_total(spark: SparkSession, base: str,
                      as_of: str = reports.PINNED_DATE) -> DataFrame:
+    """One total per cell signature across all banks on one date."""
     c = _cat(spark, base)
     return reports.cross_bank_total(c.submission, c.submission_value, as_of)
 
 
 def report_reconciliation(spark: SparkSession, base: str,
                           as_of: str = reports.PINNED_DATE) -> DataFrame:
+    """Check the box-code, bank-group and country reports agree on one date."""
     c = _cat(spark, base)
     return reports.report_reconciliation(c.submission, c.submission_value, c.bank,
                                          c.bank_group, as_of)
 
 
 def reload_inflation(spark: SparkSession, base: str) -> DataFrame:
+    """Bank-group report groups inflated by reloads, against current versions only."""
     c = _cat(spark, base)
     s, v = c.submission, c.submission_value
     diff = reports.compare_reports(
@@ -285,11 +295,13 @@ def reload_inflation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def observation_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct stored observations, so a file loaded twice counts once."""
     c = _cat(spark, base)
     return stats.observation_dedup(c.submission, c.submission_value)
 
 
 def dedup_signature_total(spark: SparkSession, base: str) -> DataFrame:
+    """Total per reporting date and signature over distinct observations."""
     c = _cat(spark, base)
     return stats.dedup_signature_total(stats.observation_dedup(c.submission, c.submission_value))
 
@@ -307,10 +319,12 @@ def member_selection(spark: SparkSession, base: str,
 
 
 def loans_to_local_authorities(spark: SparkSession, base: str) -> DataFrame:
+    """Bank-group report rows for sterling lending to UK local authorities."""
     return aggregates.loans_to_local_authorities(_bank_group_report(_cat(spark, base)))
 
 
 def loans_total_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """Sterling lending to UK local authorities per bank group and date."""
     return aggregates.loans_total_by_group(
         aggregates.loans_to_local_authorities(_bank_group_report(_cat(spark, base))))
 
@@ -321,12 +335,14 @@ def _factors(c: Catalog) -> tuple[float, float]:
 
 
 def transit_deductions(spark: SparkSession, base: str) -> DataFrame:
+    """Transit-item deductions over the product of the two selections."""
     c = _cat(spark, base)
     add, sub = _factors(c)
     return aggregates.transit_deductions(_bank_group_report(c), add, sub, fanout=True)
 
 
 def transit_deductions_independent(spark: SparkSession, base: str) -> DataFrame:
+    """Transit-item deductions with each selection summed once."""
     c = _cat(spark, base)
     add, sub = _factors(c)
     return aggregates.transit_deductions(_bank_group_report(c), add, sub, fanout=False)
@@ -371,20 +387,24 @@ def flash_report_refresh(spark: SparkSession, base: str,
 # ---- versions and quality ---------------------------------------------------
 
 def fact_current_version(spark: SparkSession, base: str) -> DataFrame:
+    """Current version of every stored fact, with its amount and version count."""
     c = _cat(spark, base)
     return versions.fact_current_version(c.submission, c.submission_value)
 
 
 def fact_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every load of every fact, numbered, with the load that superseded it."""
     return versions.fact_version_history(_cat(spark, base).submission)
 
 
 def fact_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """First and last amount of every fact loaded more than once."""
     c = _cat(spark, base)
     return versions.fact_revisions(c.submission, c.submission_value)
 
 
 def constraint_check(spark: SparkSession, base: str) -> DataFrame:
+    """Violations of each key, not-null and foreign-key constraint of the model."""
     c = _cat(spark, base)
     names = ("submission", "submission_value", "bank", "bank_group", "country",
              "country_group", "country_code", "form")
@@ -392,24 +412,29 @@ def constraint_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orphan_values(spark: SparkSession, base: str) -> DataFrame:
+    """Stored amounts whose fact row is missing."""
     c = _cat(spark, base)
     return quality.orphan_values(c.submission, c.submission_value)
 
 
 def facts_without_value(spark: SparkSession, base: str) -> DataFrame:
+    """Stored facts without an amount row."""
     c = _cat(spark, base)
     return quality.facts_without_value(c.submission, c.submission_value)
 
 
 def member_code_hygiene(spark: SparkSession, base: str) -> DataFrame:
+    """Member codes and dates written in a non-standard way."""
     return quality.member_code_hygiene(_cat(spark, base).submission)
 
 
 def signature_consistency(spark: SparkSession, base: str) -> DataFrame:
+    """Stored member columns that disagree with their signature."""
     return quality.signature_consistency(_cat(spark, base).submission)
 
 
 def stale_bank_group(spark: SparkSession, base: str) -> DataFrame:
+    """Stored facts whose copied bank group is no longer the bank's group."""
     c = _cat(spark, base)
     return quality.stale_bank_group(c.submission, c.bank, c.bank_group)
 
@@ -417,15 +442,18 @@ def stale_bank_group(spark: SparkSession, base: str) -> DataFrame:
 # ---- statistics -------------------------------------------------------------
 
 def filing_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per bank, form and date: facts stored, their total and load times."""
     c = _cat(spark, base)
     return stats.filing_summary(c.submission, c.submission_value)
 
 
 def missing_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Reporting dates a bank skipped between its first and last return."""
     return stats.missing_returns(_cat(spark, base).submission)
 
 
 def bank_group_period_change(spark: SparkSession, base: str) -> DataFrame:
+    """Movement of each bank group's cell totals from the previous date."""
     c = _cat(spark, base)
     return stats.bank_group_period_change(c.submission, c.submission_value, c.bank,
                                           c.bank_group)
@@ -433,25 +461,30 @@ def bank_group_period_change(spark: SparkSession, base: str) -> DataFrame:
 
 def period_change_outliers(spark: SparkSession, base: str,
                            threshold: float = 0.5) -> DataFrame:
+    """Bank cell totals that moved more than a threshold since the last return."""
     c = _cat(spark, base)
     return stats.period_change_outliers(c.submission, c.submission_value, threshold)
 
 
 def cell_top_banks(spark: SparkSession, base: str) -> DataFrame:
+    """The three largest banks per form cell and date, with their share."""
     c = _cat(spark, base)
     return stats.cell_top_banks(c.submission, c.submission_value)
 
 
 def approx_distinct_signatures(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct signatures per reporting date."""
     return stats.approx_distinct_signatures(_cat(spark, base).submission)
 
 
 def approx_cell_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile of amounts per cell and date."""
     c = _cat(spark, base)
     return stats.approx_cell_quantiles(c.submission, c.submission_value)
 
 
 def member_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """Member codes in use per dimension column."""
     return stats.member_catalogue(_cat(spark, base).submission)
 
 

@@ -26,6 +26,7 @@ MIN_HISTORY = 5
 
 
 def signed_log(value: Column) -> Column:
+    """``sign(v)·ln(1 + |v|)``: a log scale that keeps the sign and zero."""
     return F.signum(value) * F.log1p(F.abs(value))
 
 

@@ -48,4 +48,5 @@ def seed_bank_groups(spark: SparkSession) -> DataFrame:
 
 
 def seed_forms(spark: SparkSession) -> DataFrame:
+    """The three forms with their codes and descriptions."""
     return spark.createDataFrame(FORMS, LOOKUP_SCHEMAS["form"])

@@ -100,6 +100,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(base: str, name: str) -> str:
+    """Location of table ``name`` under ``base``."""
     return os.path.join(base, f"{name}.parquet")
 
 
