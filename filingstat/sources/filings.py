@@ -182,6 +182,17 @@ def parse_documents(body: Column) -> Column:
     return _parse_documents(body)
 
 
+def _spread(filing: DataFrame) -> DataFrame:
+    """Filings spread over all cores when they arrive in fewer partitions."""
+    try:
+        cores = filing.sparkSession.sparkContext.defaultParallelism
+        parts = filing.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (such as remote clients) keep the input as is.
+        return filing
+    return filing.repartition(cores) if parts < cores else filing
+
+
 def scan_filings(filing: DataFrame) -> DataFrame:
     """Parse every filing row once.
 
@@ -195,9 +206,7 @@ def scan_filings(filing: DataFrame) -> DataFrame:
     enough partitions are parsed where they are read, without a shuffle.
     """
     if not filing.isStreaming:
-        cores = filing.sparkSession.sparkContext.defaultParallelism
-        if filing.rdd.getNumPartitions() < cores:
-            filing = filing.repartition(cores)
+        filing = _spread(filing)
     parsed = filing.select(
         "filing_id", "file_path", "received_at",
         parse_documents(F.col("body")).alias("doc"))
