@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("filingstat.plans", "filingstat.operators")
+_PACKAGES = ("filingstat.plans", "filingstat.operators", "filingstat.sources")
 
 # Jobs whose result is by definition that of another job.
 ALIASES = {
