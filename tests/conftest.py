@@ -18,7 +18,8 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", "filingstat-tests",
-                            {"spark.sql.shuffle.partitions": "8"})
+                            {"spark.sql.shuffle.partitions": "8",
+                             "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="filingstat-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="filingstat-tests-checkpoint-")
