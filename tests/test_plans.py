@@ -26,3 +26,13 @@ def test_reports_stay_in_the_jvm(spark):
                 jobs.member_code_hygiene, jobs.missing_returns):
         plan = _plan(job(spark, data_dir("sf0.01")))
         assert "Python" not in plan and "Cartesian" not in plan, job.__name__
+
+
+def test_numbering_gathers_only_partition_totals(spark):
+    """The only single-task step of id numbering handles one row per partition."""
+    plan = _plan(jobs.surrogate_keys(spark, data_dir("sf0.01")))
+    lines = [line.strip() for line in plan.split("\n")]
+    single = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert single
+    for i in single:
+        assert "HashAggregate(keys=[_part" in lines[i + 1], lines[i + 1]
