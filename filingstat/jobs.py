@@ -300,10 +300,16 @@ def observation_dedup(spark: SparkSession, base: str) -> DataFrame:
     return stats.observation_dedup(c.submission, c.submission_value)
 
 
-def dedup_signature_total(spark: SparkSession, base: str) -> DataFrame:
-    """Total per reporting date and signature over distinct observations."""
+def dedup_signature_total(spark: SparkSession, base: str, dps: str | None = None) -> DataFrame:
+    """Total per reporting date and signature over distinct observations.
+
+    With ``dps`` only that signature is totalled: a spot check of one data point.
+    """
     c = _cat(spark, base)
-    return stats.dedup_signature_total(stats.observation_dedup(c.submission, c.submission_value))
+    submission = c.submission
+    if dps is not None:
+        submission = submission.where(F.col("data_point_signature") == F.lit(dps))
+    return stats.dedup_signature_total(stats.observation_dedup(submission, c.submission_value))
 
 
 def _bank_group_report(c: Catalog) -> DataFrame:

@@ -134,6 +134,8 @@ def test_dedup_and_versions(spark, golden):
     totals = {r.data_point_signature: r.total for r in
               jobs.dedup_signature_total(spark, golden).collect()}
     assert totals[sig6] == 7
+    spot = jobs.dedup_signature_total(spark, golden, dps=sig6).collect()
+    assert [(r.data_point_signature, r.total) for r in spot] == [(sig6, 7.0)]
     current = {r.data_point_signature: (r.submission_id, r.versions) for r in
                jobs.fact_current_version(spark, golden).collect()}
     assert current[sig6] == (8, 2)
