@@ -21,7 +21,7 @@ from filingstat.operators.joins import enrich, fact_value_join
 from filingstat.operators.keys import (attach_ids, filing_offsets, high_water, prefix_offsets,
                                       read_high_water)
 from filingstat.plans import aggregates, ingest, refresh, reports
-from filingstat.session import checkpoint_dir
+from filingstat.session import checkpoint_dir, reliable_checkpoint
 from filingstat.streaming import filings as streaming
 from filingstat.sources.filings import scan_filings
 from filingstat.sources.tables import Catalog
@@ -111,7 +111,7 @@ def redelivered_filings(spark: SparkSession, base: str) -> DataFrame:
 def filing_entity_check(spark: SparkSession, base: str) -> DataFrame:
     """Filings whose filer entity differs from the one their bank usually reports."""
     c = _cat(spark, base)
-    scanned = scan_filings(c.filing)
+    scanned = reliable_checkpoint(scan_filings(c.filing))
     described = facts_ops.describe_facts(facts_ops.explode_facts(scanned))
     return quality.filing_entity_check(described, scanned, c.submission)
 
@@ -124,7 +124,7 @@ def id_high_water(spark: SparkSession, base: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Gap-free ids of incoming facts, continuing the stored counters."""
     c = _cat(spark, base)
-    scanned = scan_filings(c.filing)
+    scanned = reliable_checkpoint(scan_filings(c.filing))
     marks = read_high_water(c.submission_value)
     numbered = scanned.where(F.col("accepted")).join(filing_offsets(scanned), "filing_id")
     return attach_ids(facts_ops.explode_facts(numbered), marks).select(
@@ -132,17 +132,24 @@ def surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
         "submission_value_type_id")
 
 
-def filing_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """The rows a load of all filings appends, on top of the stored counters."""
+def filing_ingest(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Load all filings into the fact tables of a store and return what it then holds.
+
+    Ids continue the counters of the existing ``submission_value``.
+    """
     c = _cat(spark, base)
-    return ingest.ingest_rows(c.filing, c.submission_value, c.bank, c.bank_group, c.form)
+    store = store or scratch_store(spark)
+    ingest.ingest(spark, c.filing, store, c.bank, c.bank_group, c.form, c.submission_value)
+    return ingest.read_loaded(spark, store)
 
 
-def filing_upsert_load(spark: SparkSession, base: str) -> DataFrame:
-    """The submission table after reloading all filings without duplicating."""
+def filing_upsert_load(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Reload all filings into a store of the existing facts; return its submission table."""
     c = _cat(spark, base)
-    return ingest.upsert_load_rows(c.filing, c.submission, c.submission_value, c.bank,
-                                   c.bank_group, c.form)
+    store = store or scratch_store(spark)
+    ingest.seed_store(c.submission, c.submission_value, store)
+    ingest.upsert(spark, c.filing, store, c.bank, c.bank_group, c.form)
+    return ingest.read_store_table(spark, store, "submission")
 
 
 # ---- stored facts -----------------------------------------------------------
@@ -513,7 +520,7 @@ def value_anomaly_model(spark: SparkSession, base: str) -> DataFrame:
 # ---- streaming --------------------------------------------------------------
 
 def _filing_stream(spark: SparkSession, base: str) -> DataFrame:
-    return streaming.read_filing_stream(spark, base, glob="filing.parquet")
+    return streaming.read_table_stream(spark, base)
 
 
 def filing_stream_ingest(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:

@@ -22,7 +22,6 @@ CELL = ("tab_value", "x_axis_value", "y_axis_value")
 # Robust z-score scale (MAD of a normal distribution) and the usual cut-off.
 MAD_SCALE = 0.6745
 UNUSUAL_SCORE = 3.5
-MIN_HISTORY = 5
 
 
 def signed_log(value: Column) -> Column:
@@ -50,17 +49,16 @@ def fit_cell_model(amounts: DataFrame, accuracy: int = 10000) -> DataFrame:
     return medians.join(spread, list(CELL))
 
 
-def score_facts(facts: DataFrame, model: DataFrame, min_history: int = MIN_HISTORY,
-                threshold: float = UNUSUAL_SCORE) -> DataFrame:
+def score_facts(facts: DataFrame, model: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     """Score incoming facts against their cell's model.
 
-    ``score`` is NULL when the fact has no amount or its cell has fewer than
-    ``min_history`` stored amounts; with zero spread, an amount equal to the median
+    ``score`` is NULL when the fact has no amount or its cell has no stored ones;
+    ``n_history`` tells how many there are to go by. With zero spread, an amount equal to the median
     scores 0 and any other is unusual.
     """
     y = signed_log(F.col("numeric_position"))
     scored = facts.join(model, list(CELL), "left")
-    known = F.col("n_history") >= min_history
+    known = F.col("n_history").isNotNull()
     deviation = y - F.col("cell_median")
     score = (F.when(~known | F.col("numeric_position").isNull(), F.lit(None))
              .when(F.col("cell_mad") > 0, F.lit(MAD_SCALE) * deviation / F.col("cell_mad"))

@@ -242,7 +242,7 @@ def resubmission_log(filing: DataFrame) -> DataFrame:
     rows = filing.select(
         bank_id(name).alias("bank_id"), form_id(name).alias("form_id"),
         F.nullif(F.regexp_extract(name, r"([0-9]{4}-[0-9]{2})", 1), F.lit("")).alias("name_period"),
-        F.when(revision != "", revision.cast("int")).otherwise(F.lit(0)).alias("revision"),
+        F.when(revision != "", revision.try_cast("int")).otherwise(F.lit(0)).alias("revision"),
         "received_at")
     return rows.groupBy("bank_id", "form_id", "name_period").agg(
         F.count("*").alias("deliveries"),

@@ -19,8 +19,8 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from filingstat.operators.facts import describe_facts, explode_facts
 from filingstat.operators.joins import enrich
 from filingstat.operators.keys import attach_ids, filing_offsets, read_high_water
+from filingstat.session import reliable_checkpoint
 from filingstat.sources.filings import scan_filings
 from filingstat.sources.tables import (SUBMISSION_SCHEMA, SUBMISSION_VALUE_SCHEMA,
                                        table_path)
@@ -35,6 +36,9 @@ from filingstat.sources.tables import (SUBMISSION_SCHEMA, SUBMISSION_VALUE_SCHEM
 # Load attributes the filings do not carry; older loads wrote these values.
 DEFAULT_ATTRIBUTES = {"currency_id": 1, "country_id": 1, "submission_period_id": 23}
 
+# Partition column of the stored fact tables.
+DATE_KEY = "date_key"
+
 FACT_KEY = ("bank_id", "form_id", "reference_date", "data_point_signature")
 
 INGEST_COLUMNS = (
@@ -79,7 +83,7 @@ def load_facts(scanned: DataFrame, marks: tuple[int, int, int], bank: DataFrame,
 def ingest_rows(filing: DataFrame, submission_value: DataFrame, bank: DataFrame,
                 bank_group: DataFrame, form: DataFrame) -> DataFrame:
     """The rows a load of ``filing`` would append, one per fact, both ids included."""
-    scanned = scan_filings(filing).persist(StorageLevel.MEMORY_AND_DISK)
+    scanned = reliable_checkpoint(scan_filings(filing))
     marks = read_high_water(submission_value)
     return load_facts(scanned, marks, bank, bank_group, form).select(*INGEST_COLUMNS)
 
@@ -108,10 +112,13 @@ def _fs(spark: SparkSession, path: str):
 def loader_lock(spark: SparkSession, store: str):
     """Hold ``<store>/_loader.lock`` while loading: one loader at a time.
 
-    Creating the lock file fails when another loader holds it.
+    Creating the lock file fails when another loader holds it. The file names its
+    application and start, so that a lock left by a killed loader can be told and
+    removed by hand.
     """
     fs, path = _fs(spark, f"{store}/_loader.lock")
     stream = fs.create(path, False)
+    stream.writeBytes(f"{spark.sparkContext.applicationId} {datetime.now(timezone.utc).isoformat()}\n")
     stream.close()
     try:
         yield
@@ -123,14 +130,21 @@ STORED_VALUE_SCHEMA = T.StructType(
     SUBMISSION_VALUE_SCHEMA.fields + [T.StructField("reference_date", T.StringType())])
 
 
-def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A fact table of the store with its declared schema.
+def write_by_date(rows: DataFrame, path: str, mode: str = "append") -> None:
+    """Write rows into one folder for each ``reference_date``.
 
-    The schema is given explicitly so the ``reference_date`` partition column keeps
-    its text exactly instead of being inferred as a date or timestamp.
+    The folder name has a letter before the date: an empty date would otherwise be read
+    back as NULL. ``overwrite`` replaces only the dates that ``rows`` has.
     """
+    key = F.coalesce(F.concat(F.lit("d"), "reference_date"), F.lit("none"))
+    rows.withColumn(DATE_KEY, key).write.mode(mode).option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(DATE_KEY).parquet(path)
+
+
+def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """A fact table of the store with its declared schema."""
     schema = SUBMISSION_SCHEMA if name == "submission" else STORED_VALUE_SCHEMA
-    return spark.read.schema(schema).parquet(table_path(store, name))
+    return spark.read.schema(schema).parquet(table_path(store, name)).select(*schema.names)
 
 
 def _read_or_empty(spark: SparkSession, store: str, name: str, schema) -> DataFrame:
@@ -140,35 +154,51 @@ def _read_or_empty(spark: SparkSession, store: str, name: str, schema) -> DataFr
     return spark.createDataFrame([], schema)
 
 
+def seed_store(submission: DataFrame, values: DataFrame, store: str) -> None:
+    """Start a store with the facts and amounts of existing tables.
+
+    An amount is filed under the date of its fact, or under none if it has no fact.
+    """
+    dates = submission.groupBy("submission_id").agg(F.min("reference_date").alias("reference_date"))
+    write_by_date(values.select(*SUBMISSION_VALUE_SCHEMA.names).join(dates, "submission_id", "left")
+                  .select(*STORED_VALUE_SCHEMA.names), table_path(store, "submission_value"))
+    write_by_date(submission.select(*SUBMISSION_SCHEMA.names), table_path(store, "submission"))
+
+
 def ingest(spark: SparkSession, filing: DataFrame, store: str, bank: DataFrame,
-           bank_group: DataFrame, form: DataFrame) -> dict[str, int]:
+           bank_group: DataFrame, form: DataFrame,
+           counters: DataFrame | None = None) -> dict[str, int]:
     """Append every accepted filing of ``filing`` to the tables under ``store``.
 
-    Both tables are stored partitioned by the fact's ``reference_date``, so later
-    upserts and report refreshes rewrite single dates. Value rows are appended
-    first: reports start from ``submission``, so a load that stops half way leaves
-    only unreachable amounts, and the counters (read from ``submission_value``)
-    never reuse an id. Rejected filings are appended to ``filing_reject``.
+    Both tables are stored by the fact's ``reference_date``, so later upserts and report
+    refreshes rewrite single dates. Value rows are appended first: reports start from
+    ``submission``, so a load that stops half way leaves only unreachable amounts, and
+    the counters never reuse an id. Ids continue those of the store's ``submission_value``
+    and of ``counters``, a table of the same kind kept elsewhere. Rejected filings are
+    appended to ``filing_reject``, and ``load_log`` tells which filing a fact came from.
     Returns row counts of what was written.
     """
     with loader_lock(spark, store):
-        stored_values = _read_or_empty(spark, store, "submission_value", SUBMISSION_VALUE_SCHEMA)
-        scanned = scan_filings(filing).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            marks = read_high_water(stored_values)
-            facts = load_facts(scanned, marks, bank, bank_group, form).persist(
-                StorageLevel.MEMORY_AND_DISK)
-            _stored_values(facts).write.mode("append").partitionBy("reference_date") \
-                .parquet(table_path(store, "submission_value"))
-            submission_rows(facts).write.mode("append").partitionBy("reference_date") \
-                .parquet(table_path(store, "submission"))
-            rejects = reject_report(scanned).withColumn("load_time", F.current_timestamp())
-            rejects.write.mode("append").parquet(table_path(store, "filing_reject"))
-            counts = {"facts": facts.count(), "rejected": rejects.count()}
-            facts.unpersist()
-            return counts
-        finally:
-            scanned.unpersist()
+        stored = _read_or_empty(spark, store, "submission_value", SUBMISSION_VALUE_SCHEMA)
+        if counters is not None:
+            names = SUBMISSION_VALUE_SCHEMA.names
+            stored = stored.select(*names).union(counters.select(*names))
+        scanned = reliable_checkpoint(scan_filings(filing))
+        facts = reliable_checkpoint(load_facts(scanned, read_high_water(stored), bank, bank_group, form))
+        write_by_date(_stored_values(facts), table_path(store, "submission_value"))
+        write_by_date(submission_rows(facts), table_path(store, "submission"))
+        facts.select("submission_id", "filing_id").write.mode("append").parquet(table_path(store, "load_log"))
+        rejects = reject_report(scanned).withColumn("load_time", F.current_timestamp())
+        rejects.write.mode("append").parquet(table_path(store, "filing_reject"))
+        return {"facts": facts.count(), "rejected": rejects.count()}
+
+
+def read_loaded(spark: SparkSession, store: str) -> DataFrame:
+    """Every fact that :func:`ingest` stored, with its amount and filing."""
+    values = read_store_table(spark, store, "submission_value").drop("reference_date")
+    log = spark.read.parquet(table_path(store, "load_log"))
+    return (log.join(read_store_table(spark, store, "submission"), "submission_id")
+            .join(values, "submission_id").select(*INGEST_COLUMNS))
 
 
 def _stored_values(facts: DataFrame) -> DataFrame:
@@ -207,7 +237,7 @@ def upsert_rows(submission: DataFrame, incoming: DataFrame) -> DataFrame:
 def upsert_load_rows(filing: DataFrame, submission: DataFrame, submission_value: DataFrame,
                      bank: DataFrame, bank_group: DataFrame, form: DataFrame) -> DataFrame:
     """The ``submission`` table after reloading ``filing`` without duplicating."""
-    scanned = scan_filings(filing).persist(StorageLevel.MEMORY_AND_DISK)
+    scanned = reliable_checkpoint(scan_filings(filing))
     marks = read_high_water(submission_value)
     incoming = load_facts(scanned, marks, bank, bank_group, form)
     return upsert_rows(submission, incoming)
@@ -224,18 +254,13 @@ def upsert(spark: SparkSession, filing: DataFrame, store: str, bank: DataFrame,
     overwrite. Other dates are left untouched.
     """
     with loader_lock(spark, store):
-        sub_path = table_path(store, "submission")
-        val_path = table_path(store, "submission_value")
         submission = _read_or_empty(spark, store, "submission", SUBMISSION_SCHEMA)
-        values = _read_or_empty(spark, store, "submission_value", SUBMISSION_VALUE_SCHEMA)
-        if "reference_date" not in values.columns:
-            values = values.withColumn("reference_date", F.lit(None).cast("string"))
-        scanned = scan_filings(filing).persist(StorageLevel.MEMORY_AND_DISK)
+        values = _read_or_empty(spark, store, "submission_value", STORED_VALUE_SCHEMA)
+        scanned = reliable_checkpoint(scan_filings(filing))
         staging = f"{store}/_staging/{uuid.uuid4().hex}"
         try:
-            marks = read_high_water(values)
-            incoming = latest_incoming(load_facts(scanned, marks, bank, bank_group, form))
-            incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+            incoming = reliable_checkpoint(latest_incoming(
+                load_facts(scanned, read_high_water(values), bank, bank_group, form)))
             dates = incoming.select("reference_date").distinct()
 
             def on_touched(df: DataFrame) -> DataFrame:
@@ -246,23 +271,20 @@ def upsert(spark: SparkSession, filing: DataFrame, store: str, bank: DataFrame,
             keys = incoming.select(*FACT_KEY)
             kept = touched.join(keys, _same_key(touched, keys), "left_anti")
             replaced = touched.join(kept.select("submission_id"), "submission_id", "left_anti")
-            new_sub = submission_rows(kept).unionByName(submission_rows(incoming))
-            new_val = (on_touched(values)
-                       .join(replaced.select("submission_id"), "submission_id", "left_anti")
-                       .unionByName(_stored_values(incoming)))
-            new_sub.write.partitionBy("reference_date").parquet(f"{staging}/submission")
-            new_val.write.partitionBy("reference_date").parquet(f"{staging}/submission_value")
-            for staged, target, schema in (
-                    (f"{staging}/submission", sub_path, SUBMISSION_SCHEMA),
-                    (f"{staging}/submission_value", val_path, STORED_VALUE_SCHEMA)):
-                spark.read.schema(schema).parquet(staged).write.mode("overwrite") \
-                    .option("partitionOverwriteMode", "dynamic") \
-                    .partitionBy("reference_date").parquet(target)
-            n = incoming.count()
-            incoming.unpersist()
-            return {"incoming": n}
+            # Amounts first: ids are counted from them, so a stop in between reuses none.
+            new = {
+                "submission_value": on_touched(values).join(
+                    replaced.select("submission_id"), "submission_id", "left_anti").select(*values.columns)
+                .unionByName(_stored_values(incoming)),
+                "submission": submission_rows(kept).unionByName(submission_rows(incoming)),
+            }
+            for name, rows in new.items():
+                rows.write.parquet(f"{staging}/{name}")
+            for name, rows in new.items():
+                write_by_date(spark.read.schema(rows.schema).parquet(f"{staging}/{name}"),
+                              table_path(store, name), "overwrite")
+            return {"incoming": incoming.count()}
         finally:
-            scanned.unpersist()
             fs, staged_path = _fs(spark, staging)
             if fs.exists(staged_path):
                 fs.delete(staged_path, True)

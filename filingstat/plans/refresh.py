@@ -18,11 +18,14 @@ from pyspark.sql import types as T
 
 from filingstat.operators.joins import enrich, fact_value_join
 from filingstat.plans import reports
+from filingstat.plans.ingest import write_by_date
 from filingstat.plans.aggregates import history_rows
 from filingstat.sources.tables import AGGREGATION_SCHEMA
 
 REPORTS = ("bank_group_report", "box_code_report", "country_report")
 FINGERPRINTS = "_report_fingerprints"
+# False in the row that marks a date as written.
+LIVE = "_live"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -59,22 +62,21 @@ def changed_dates(current: DataFrame, previous: DataFrame | None) -> DataFrame:
         F.coalesce(F.col("c.reference_date"), F.col("p.reference_date")).alias("reference_date"))
 
 
-def _write_dates(spark: SparkSession, report: DataFrame, dates: DataFrame, path: str,
-                 staging: str, whole: bool) -> None:
-    """Replace the partitions of ``dates`` in the report table at ``path``.
+def _write_dates(spark: SparkSession, report: DataFrame, dates: list[str | None], path: str,
+                 staging: str) -> None:
+    """Replace the given dates in the report table at ``path`` and leave the others alone.
 
-    The new rows are staged first. Normally only the changed dates are swapped in
-    (dynamic partition overwrite). When a date has vanished from the facts there
-    are no rows to overwrite it with, so the whole report is rewritten instead
-    (``whole``), still from a staged copy.
+    The new rows are staged first and then swapped in date by date. Every date gets a
+    marker row as well, so a date without any facts left replaces its old rows too.
     """
-    fresh = report if whole else report.join(
-        dates, report["reference_date"].eqNullSafe(dates["reference_date"]), "left_semi")
-    fresh.write.mode("overwrite").partitionBy("reference_date").parquet(staging)
-    staged = spark.read.schema(fresh.schema).parquet(staging)
-    staged.select(*report.columns).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "static" if whole else "dynamic") \
-        .partitionBy("reference_date").parquet(path)
+    known = [date for date in dates if date is not None]
+    on_dates = F.col("reference_date").isin(known)
+    if len(known) < len(dates):
+        on_dates = on_dates | F.col("reference_date").isNull()
+    markers = spark.createDataFrame([(date, False) for date in dates], f"reference_date string, {LIVE} boolean")
+    report.where(on_dates).withColumn(LIVE, F.lit(True)).unionByName(
+        markers, allowMissingColumns=True).write.parquet(staging)
+    write_by_date(spark.read.parquet(staging), path, "overwrite")
 
 
 def refresh_reports(spark: SparkSession, store: str, submission: DataFrame,
@@ -83,7 +85,8 @@ def refresh_reports(spark: SparkSession, store: str, submission: DataFrame,
     """Store or refresh the three flash reports under ``store``.
 
     The bank-group report covers all dates; box-code and country reports the date
-    ``as_of``. Only changed dates are rewritten. Returns the rewritten dates.
+    ``as_of``, which may differ from one run to the next. Only changed dates are
+    rewritten. Returns the dates whose facts changed.
 
     The changed dates (one per reporting date, a calendar-bounded list) are
     collected before anything is written, since the fingerprints they come from
@@ -91,25 +94,23 @@ def refresh_reports(spark: SparkSession, store: str, submission: DataFrame,
     """
     fp_path = f"{store}/{FINGERPRINTS}"
     staging = f"{store}/_staging/{uuid.uuid4().hex}"
-    current = date_fingerprints(submission, values, bank, bank_group)
-    current.write.parquet(f"{staging}/{FINGERPRINTS}")
+    date_fingerprints(submission, values, bank, bank_group).withColumn("as_of", F.lit(as_of)) \
+        .write.parquet(f"{staging}/{FINGERPRINTS}")
     current = spark.read.parquet(f"{staging}/{FINGERPRINTS}")
     previous = spark.read.parquet(fp_path) if _exists(spark, fp_path) else None
     changed = [r[0] for r in changed_dates(current, previous).collect()]
-    present = {r[0] for r in current.select("reference_date").collect()}
-    gone = [d for d in changed if d not in present]
-    dates = spark.createDataFrame([(d,) for d in changed], "reference_date string")
+    before = previous.select("as_of").first() if previous is not None else None
+    of_one_date = {as_of} & set(changed) if before and before[0] == as_of else {as_of, *(before or ())}
     try:
-        if changed:
-            built = {
-                "bank_group_report": reports.bank_group_report(submission, values, bank,
-                                                               bank_group),
-                "box_code_report": reports.box_code_report(submission, values, as_of),
-                "country_report": reports.country_report(submission, values, as_of),
-            }
-            for name, report in built.items():
-                _write_dates(spark, report, dates, f"{store}/{name}", f"{staging}/{name}",
-                             whole=bool(gone))
+        for name, dates, report in (
+                ("bank_group_report", changed,
+                 lambda: reports.bank_group_report(submission, values, bank, bank_group)),
+                ("box_code_report", sorted(of_one_date),
+                 lambda: reports.box_code_report(submission, values, as_of)),
+                ("country_report", sorted(of_one_date),
+                 lambda: reports.country_report(submission, values, as_of))):
+            if dates:
+                _write_dates(spark, report(), dates, f"{store}/{name}", f"{staging}/{name}")
         # Fingerprints are written last: a run that stops early is redone in full.
         current.write.mode("overwrite").parquet(fp_path)
         return changed
@@ -139,7 +140,8 @@ def report_schema(name: str) -> T.StructType:
 def read_report(spark: SparkSession, store: str, name: str) -> DataFrame:
     """A stored report with its declared schema (dates stay text)."""
     schema = report_schema(name)
-    return spark.read.schema(schema).parquet(f"{store}/{name}").select(*schema.names)
+    return (spark.read.schema(schema.add(LIVE, "boolean")).parquet(f"{store}/{name}").where(LIVE)
+            .select(*[c for c in schema.names if c != LIVE]))
 
 
 def record_history(spark: SparkSession, store: str, loans: DataFrame, transit: DataFrame,

@@ -8,6 +8,8 @@ the country report the stored country. A date filter is a plain predicate on
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,20 +52,17 @@ def snapshot(submission: DataFrame, as_of: str = PINNED_DATE) -> DataFrame:
     return submission.where(F.col("reference_date") == F.lit(as_of))
 
 
-def latest_date(submission: DataFrame) -> DataFrame:
-    """One row: the greatest non-NULL ``reference_date`` (text order) as ``as_of``."""
-    return submission.agg(F.max("reference_date").alias("as_of"))
+def latest_date(submission: DataFrame) -> str | None:
+    """The greatest non-NULL ``reference_date`` in text order."""
+    return submission.agg(F.max("reference_date")).first()[0]
 
 
 def snapshot_latest(submission: DataFrame) -> DataFrame:
     """Stored facts of the latest reporting date in the whole table, not per bank.
 
-    The one-row maximum is joined back with a broadcast, so the table is read
-    twice but never collected to the driver.
+    The date is read first, so that the filter on it reaches the files.
     """
-    latest = F.broadcast(latest_date(submission))
-    return (submission.join(latest, submission["reference_date"] == latest["as_of"])
-            .drop("as_of"))
+    return snapshot(submission, latest_date(submission))
 
 
 def _reportable(submission: DataFrame) -> DataFrame:
@@ -151,39 +150,35 @@ def _close(a, b, tolerance: float):
     return F.abs(a - b) <= F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b))
 
 
-def report_reconciliation(submission: DataFrame, values: DataFrame, bank: DataFrame,
-                          bank_group: DataFrame, as_of: str = PINNED_DATE,
-                          tolerance: float = 1e-9) -> DataFrame:
-    """Check the flash reports agree on one date.
+def reconcile(box: DataFrame, groups: DataFrame, countries: DataFrame,
+              tolerance: float = 1e-9) -> DataFrame:
+    """Compare the totals of three reports over the same facts, key by key.
 
-    ``box_sum`` is the box-code total; ``group_sum`` and ``country_sum`` the bank-group
-    and country reports summed over their extra key. All three come from one scan
-    and one fact/value join: grouping sets total the joined rows by K, by K and
-    bank group, and by K and country in a single aggregate, and a second aggregate
-    per K sums the group and country totals.
+    ``box_sum`` is the box-code report's total; ``group_sum`` and ``country_sum`` are the
+    other reports' totals summed over their extra key.
     """
-    facts = enrich(_reportable(snapshot(submission, as_of))
-                   .select(*FACT_K, "submission_id", "bank_id", "country_id"), bank, bank_group)
-    rows = fact_value_join(facts, values)
-    per_set = (rows.groupingSets([list(K), [*K, "bank_group"], [*K, "country_id"]],
-                                 *K, "bank_group", "country_id")
-               .agg(F.sum("numeric_position").alias("_v"),
-                    F.grouping("bank_group").alias("_g"),
-                    F.grouping("country_id").alias("_c")))
-    is_box = (F.col("_g") == 1) & (F.col("_c") == 1)
-    is_group = (F.col("_g") == 0) & (F.col("_c") == 1)
-    is_country = (F.col("_g") == 1) & (F.col("_c") == 0)
-    sums = per_set.groupBy(*K).agg(
-        F.sum(F.when(is_box, F.col("_v"))).alias("box_sum"),
-        F.sum(F.when(is_group, F.col("_v"))).alias("group_sum"),
-        F.sum(F.when(is_country, F.col("_v"))).alias("country_sum"))
-    b, g, c = F.col("box_sum"), F.col("group_sum"), F.col("country_sum")
+    sides = {"box_sum": box, "group_sum": groups, "country_sum": countries}
+    stacked = reduce(DataFrame.unionByName, [
+        report.select(*K, F.lit(side).alias("_side"), F.col(SUM).alias("_v")) for side, report in sides.items()])
+    sums = stacked.groupBy(*K).agg(*[
+        F.sum(F.when(F.col("_side") == side, F.col("_v"))).alias(side) for side in sides])
+    b, g, c = (F.col(side) for side in sides)
     all_null = b.isNull() & g.isNull() & c.isNull()
     all_equal = (b.isNotNull() & g.isNotNull() & c.isNotNull()
                  & _close(b, g, tolerance) & _close(b, c, tolerance) & _close(g, c, tolerance))
     return sums.withColumn("agree", all_null | F.coalesce(all_equal, F.lit(False)))
 
 
+def report_reconciliation(submission: DataFrame, values: DataFrame, bank: DataFrame,
+                          bank_group: DataFrame, as_of: str = PINNED_DATE,
+                          tolerance: float = 1e-9) -> DataFrame:
+    """Check that the three flash reports, each made on its own, agree on one date."""
+    facts = snapshot(submission, as_of)
+    return reconcile(box_code_report(submission, values, as_of),
+                     bank_group_report(facts, values, bank, bank_group),
+                     country_report(submission, values, as_of), tolerance)
+
+
 def compare_reports(left: DataFrame, right: DataFrame, names: tuple[str, str],
                     extra: tuple[str, ...] = ("bank_group",),
                     tolerance: float = 1e-9) -> DataFrame:

@@ -49,7 +49,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return path
     if spark.sparkContext.master.startswith("local"):
         path = tempfile.mkdtemp(prefix="filingstat-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
         return path
     raise RuntimeError(

@@ -178,8 +178,12 @@ def _parse_documents(bodies: pd.Series) -> pd.DataFrame:
 
 
 def parse_documents(body: Column) -> Column:
-    """Column of :data:`DOCUMENT_TYPE` structs for a column of filing bodies."""
-    return _parse_documents(body)
+    """Column of :data:`DOCUMENT_TYPE` structs for a column of filing bodies.
+
+    Spark would copy a deterministic function into every filter on its result and so
+    parse each document again; declared as nondeterministic, it stays where it is.
+    """
+    return _parse_documents.asNondeterministic()(body)
 
 
 def _spread(filing: DataFrame) -> DataFrame:

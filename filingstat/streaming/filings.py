@@ -22,7 +22,7 @@ from filingstat.operators.keys import (HIGH_WATER_COLUMNS, high_water, prefix_of
                                       read_high_water)
 from filingstat.plans.ingest import load_facts, reject_report, submission_rows, value_rows
 from filingstat.sources.filings import scan_filings
-from filingstat.sources.tables import FILING_SCHEMA
+from filingstat.sources.tables import FILING_SCHEMA, table_path
 
 BATCH = "load_batch"
 
@@ -38,6 +38,15 @@ def read_filing_stream(spark: SparkSession, landing: str, files_per_batch: int |
     return reader.parquet(landing)
 
 
+def read_table_stream(spark: SparkSession, base: str) -> DataFrame:
+    """A stream of the ``filing`` table below ``base``, a folder of files or a single one."""
+    path = table_path(base, "filing")
+    fs, hpath = _hadoop(spark, path)
+    if fs.getFileStatus(hpath).isDirectory():
+        return read_filing_stream(spark, path)
+    return read_filing_stream(spark, base, glob=hpath.getName())
+
+
 def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -72,15 +81,14 @@ def _batch_marks(spark: SparkSession, store: str, batch_id: int,
                  base_marks: tuple[int, int, int]) -> tuple[int, int, int]:
     """Id counters before ``batch_id``: the stored ones, raised by earlier batches.
 
-    Each batch leaves a one-row file with the greatest ids it assigned, so this
-    reads one small row per earlier batch instead of every loaded value.
+    Each batch leaves one row with the greatest ids so far, so only the row of the batch
+    before is read.
     """
-    earlier = _earlier_batches(spark, f"{store}/_marks", batch_id)
-    if earlier is None:
+    before = _batch_path(f"{store}/_marks", batch_id - 1)
+    if not _exists(spark, before):
         return base_marks
-    row = earlier.agg(*[F.max(c).alias(c) for c in HIGH_WATER_COLUMNS]).first()
-    return tuple(base if row[c] is None else max(base, int(row[c]))
-                 for base, c in zip(base_marks, HIGH_WATER_COLUMNS))
+    row = spark.read.parquet(before).first()
+    return tuple(max(base, int(row[c])) for base, c in zip(base_marks, HIGH_WATER_COLUMNS))
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, store: str, base_marks: tuple[int, int, int],
@@ -105,7 +113,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, store: str, base_marks: tuple[
             _batch_path(f"{store}/load_log", batch_id))
         reject_report(scanned).write.mode("overwrite").parquet(
             _batch_path(f"{store}/filing_reject", batch_id))
-        high_water(facts).write.mode("overwrite").parquet(
+        reached = [F.greatest(F.coalesce(c, F.lit(0)), F.lit(mark)).alias(c)
+                   for c, mark in zip(HIGH_WATER_COLUMNS, marks)]
+        high_water(facts).select(*reached).write.mode("overwrite").parquet(
             _batch_path(f"{store}/_marks", batch_id))
         facts.unpersist()
     finally:

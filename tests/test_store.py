@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ def test_upsert_rewrites_only_touched_dates(spark):
 
     def listing():
         return {d: sorted(os.listdir(os.path.join(part, d)))
-                for d in os.listdir(part) if d.startswith("reference_date=")}
+                for d in os.listdir(part) if d.startswith("date_key=")}
 
     before = listing()
     reload = c.filing.where(F.col("file_path").contains("2023-01")
@@ -109,7 +110,7 @@ def test_upsert_rewrites_only_touched_dates(spark):
     ingest.upsert(spark, reload, store, c.bank, c.bank_group, c.form)
     after = listing()
     untouched = [d for d in before
-                 if not any(d == "reference_date=" + (t or "").replace(":", "%3A") for t in touched)]
+                 if not any(d == "date_key=d" + (t or "").replace(":", "%3A") for t in touched)]
     assert untouched, "every date was touched"
     for d in untouched:
         assert after[d] == before[d], d
@@ -128,3 +129,64 @@ def test_refresh_drops_a_vanished_date(spark):
     expected = reports.bank_group_report(fewer, c.submission_value, *args)
     assert stored.where(F.col("reference_date") == day).count() == 0
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_loads_store_what_they_return_and_see_new_files(spark):
+    import shutil
+
+    from filingstat import jobs
+    base, store = tempfile.mkdtemp(prefix="filingstat-base-"), _store()
+    for name in ("submission", "submission_value", "bank", "bank_group", "form"):
+        os.symlink(data_dir(f"sf0.001/{name}.parquet"), f"{base}/{name}.parquet")
+    os.mkdir(f"{base}/filing.parquet")
+    shutil.copy(data_dir("sf0.001/filing.parquet"), f"{base}/filing.parquet/part-0.parquet")
+    c = Catalog(spark, base)
+    expected = ingest.ingest_rows(c.filing, c.submission_value, c.bank, c.bank_group, c.form)
+    loaded = jobs.filing_ingest(spark, base, store)
+    assert loaded.exceptAll(expected).count() == 0 and expected.exceptAll(loaded).count() == 0
+    upserted = jobs.filing_upsert_load(spark, base)
+    expected = ingest.upsert_load_rows(c.filing, c.submission, c.submission_value, c.bank, c.bank_group, c.form)
+    assert upserted.exceptAll(expected).count() == 0 and expected.exceptAll(upserted).count() == 0
+    streamed = jobs.filing_stream_ingest(spark, base)
+    assert streamed.count() == loaded.count()
+    scanned, facts = jobs.filing_scan(spark, base).count(), loaded.count()
+    shutil.copy(data_dir("sf0.01/filing.parquet"), f"{base}/filing.parquet/part-1.parquet")
+    assert jobs.filing_scan(spark, base).count() > scanned
+    assert jobs.filing_ingest(spark, base).count() > facts
+
+
+def test_refresh_follows_the_date_and_keeps_empty_dates(spark):
+    from filingstat.plans import reports
+    c = Catalog(spark, data_dir("odd"))
+    store = _store()
+    dates = [r[0] for r in c.submission.groupBy("reference_date").count().orderBy(F.desc("count")).limit(2).collect()]
+    emptied = c.submission.withColumn("reference_date", F.when(
+        F.col("submission_id") % 9 == 0, "").otherwise(F.col("reference_date")))
+    for as_of in dates:
+        refresh.refresh_reports(spark, store, emptied, c.submission_value, c.bank, c.bank_group, as_of)
+        for name, expected in (
+                ("box_code_report", reports.box_code_report(emptied, c.submission_value, as_of)),
+                ("bank_group_report", reports.bank_group_report(emptied, c.submission_value, c.bank, c.bank_group))):
+            stored = refresh.read_report(spark, store, name).drop(reports.SUM)
+            expected = expected.drop(reports.SUM)
+            assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_reconciliation_notices_an_altered_report(spark):
+    from filingstat.plans import reports
+    c = Catalog(spark, data_dir("sf0.001"))
+    box = reports.box_code_report(c.submission, c.submission_value)
+    countries = reports.country_report(c.submission, c.submission_value)
+    groups = reports.bank_group_report(reports.snapshot(c.submission), c.submission_value, c.bank, c.bank_group)
+    assert reports.reconcile(box, groups, countries).where("not agree").count() == 0
+    altered = groups.withColumn(reports.SUM, F.col(reports.SUM) * 2)
+    assert reports.reconcile(box, altered, countries).where("not agree").count() > 0
+
+
+def test_malformed_dates_and_revisions_are_read_as_unknown(spark):
+    from filingstat.operators import quality, stats
+    facts = spark.createDataFrame([(1, 1, "2021-02-30T00:00:00", None)],
+                                  "bank_id int, form_id int, reference_date string, timestamp timestamp_ntz")
+    assert stats.filing_latency(facts).first().days_to_first_load is None
+    files = spark.createDataFrame([("a/x_r99999999999.json", None)], "file_path string, received_at timestamp_ntz")
+    assert quality.resubmission_log(files).first().max_revision is None
