@@ -517,6 +517,23 @@ def value_anomaly_model(spark: SparkSession, base: str) -> DataFrame:
     return anomaly.value_anomalies(_described(c), c.submission, c.submission_value)
 
 
+def conflicting_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Data points that one filing reports with different amounts."""
+    return quality.conflicting_facts(_described(_cat(spark, base)))
+
+
+def fact_value_history_by_cell(spark: SparkSession, base: str) -> DataFrame:
+    """Every amount a bank ever had in a form cell, load by load."""
+    c = _cat(spark, base)
+    return versions.fact_value_history_by_cell(c.submission, c.submission_value)
+
+
+def publishable_totals(spark: SparkSession, base: str, min_banks: int = 3) -> DataFrame:
+    """Bank-group totals without those that would reveal a single bank's figures."""
+    c = _cat(spark, base)
+    return reports.publishable_totals(c.submission, c.submission_value, c.bank, c.bank_group, min_banks)
+
+
 # ---- streaming --------------------------------------------------------------
 
 def _filing_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -250,3 +250,18 @@ def resubmission_log(filing: DataFrame) -> DataFrame:
         F.max("revision").alias("max_revision"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"))
+
+
+def conflicting_facts(described: DataFrame) -> DataFrame:
+    """Data points that one filing reports several times with different amounts.
+
+    Input is :func:`filingstat.operators.facts.describe_facts`. A missing amount differs
+    from any number; filings are never compared with each other.
+    """
+    amount = F.col("numeric_position")
+    return (described.where(F.col("data_point_signature").isNotNull())
+            .groupBy("filing_id", "data_point_signature")
+            .agg(F.count("*").alias("n_facts"), F.count_distinct(amount).alias("n_amounts"),
+                 F.min(amount).alias("least_amount"), F.max(amount).alias("greatest_amount"),
+                 F.count(amount).alias("_known"))
+            .where("n_amounts > 1 or (n_amounts = 1 and _known < n_facts)").drop("_known"))

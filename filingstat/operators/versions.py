@@ -11,7 +11,7 @@ loaded very many times costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingstat.operators.joins import distinct_values
@@ -88,3 +88,23 @@ def fact_revisions(submission: DataFrame, values: DataFrame) -> DataFrame:
         F.max_by("numeric_position", "submission_id").alias("last_value"))
     return (per_key.where(F.col("versions") >= 2)
             .withColumn("changed", ~F.col("first_value").eqNullSafe(F.col("last_value"))))
+
+
+def fact_value_history_by_cell(submission: DataFrame, values: DataFrame) -> DataFrame:
+    """Every amount a bank ever had in a form cell, load by load.
+
+    A history is all amounts of one bank, period and cell in the order of their ids.
+    ``revised`` marks an amount that differs from the one before. Copies of a row count once.
+    """
+    cell = ("tab_value", "x_axis_value", "y_axis_value")
+    facts = submission.select("submission_id", "bank_id", F.col("timestamp").alias("load_time")).distinct()
+    amounts = values.select("submission_value_id", "submission_id", F.col("timestamp_sub").alias("reporting_period"),
+                            *cell, F.col("numeric_position").alias("amount")).distinct()
+    order = Window.partitionBy("bank_id", "reporting_period", *cell).orderBy("submission_id", "submission_value_id")
+    before = F.lag("amount").over(order)
+    version = F.row_number().over(order)
+    return (amounts.join(facts, "submission_id")
+            .select("*", version.alias("version"), before.alias("previous_amount"))
+            .select("submission_value_id", "submission_id", "bank_id", "reporting_period", *cell, "load_time",
+                    "version", "amount", "previous_amount",
+                    ((F.col("version") > 1) & ~F.col("amount").eqNullSafe(F.col("previous_amount"))).alias("revised")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filingstat.functions.signatures import cell_signature
@@ -228,3 +228,26 @@ def publish_views(submission: DataFrame, values: DataFrame, bank: DataFrame,
     for key, df in frames.items():
         df.createOrReplaceTempView(VIEW_NAMES[key])
     return dict(VIEW_NAMES)
+
+
+def publishable_totals(submission: DataFrame, values: DataFrame, bank: DataFrame,
+                       bank_group: DataFrame, min_banks: int = 3) -> DataFrame:
+    """Bank-group totals per date and form cell, without those that reveal one bank's figures.
+
+    A total of fewer than ``min_banks`` banks is withheld. If it is the only one of its date
+    and cell, it could be worked out from the cell's overall total, so the group with the
+    next fewest banks is withheld as well.
+    """
+    cell = ("reference_date", "tab_value", "x_axis_value", "y_axis_value")
+    facts = enrich(_reportable(submission).select("reference_date", "submission_id", "bank_id"), bank, bank_group)
+    totals = (fact_value_join(facts, values).where(F.col("numeric_position").isNotNull())
+              .groupBy("bank_group", *cell)
+              .agg(F.count_distinct("bank_id").alias("n_banks"), F.sum("numeric_position").alias("total"))
+              .withColumn("_few", F.col("n_banks") < min_banks))
+    next_fewest = Window.partitionBy(*cell, "_few").orderBy("n_banks", F.asc_nulls_last("bank_group"))
+    marked = totals.select("*", F.row_number().over(next_fewest).alias("_place"),
+                           F.count_if("_few").over(Window.partitionBy(*cell)).alias("_n_few"))
+    withheld = (F.when(F.col("_few"), F.lit("few_banks"))
+                .when((F.col("_n_few") == 1) & (F.col("_place") == 1), F.lit("complementary")))
+    return marked.select("bank_group", *cell, "n_banks", withheld.alias("withheld"),
+                         F.when(withheld.isNull(), F.col("total")).alias("total"))

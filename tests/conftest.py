@@ -23,7 +23,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="filingstat-tests-checkpoint-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()

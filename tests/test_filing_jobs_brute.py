@@ -167,3 +167,12 @@ def test_filing_entity_check(spark, case):
     got = {(r.filing_id, r.bank_id, r.filing_entity, r.expected_entity)
            for r in jobs.filing_entity_check(spark, base).collect()}
     assert got == want
+
+
+def test_conflicting_facts_within_one_filing(spark):
+    from filingstat.operators.quality import conflicting_facts
+    rows = [(1, "a", 5.0), (1, "a", 5.0), (1, "b", 5.0), (1, "b", None), (1, "c", 1.0), (1, "c", 2.0),
+            (2, "a", 6.0), (2, "d", None), (2, "d", None), (2, None, 1.0), (2, None, 2.0)]
+    facts = spark.createDataFrame(rows, "filing_id long, data_point_signature string, numeric_position double")
+    assert sorted(map(tuple, conflicting_facts(facts).collect())) == [
+        (1, "b", 2, 1, 5.0, 5.0), (1, "c", 2, 2, 1.0, 2.0)]
