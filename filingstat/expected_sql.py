@@ -2,11 +2,12 @@
 
 Each ``<package>/sql/<name>.sql`` file is an independent formulation of the job
 ``name`` over the stored tables registered as views under their own names. Tests
-run both and compare the rows.
+run both and compare the rows. In a file, ``@name`` stands for the rows of job ``name``.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _PACKAGES = ("filingstat.plans", "filingstat.operators", "filingstat.sources")
@@ -24,7 +25,7 @@ def expected_sql(name: str) -> str | None:
     for package in _PACKAGES:
         path = resources.files(package) / "sql" / f"{name}.sql"
         if path.is_file():
-            return path.read_text()
+            return re.sub(r"@(\w+)", lambda used: f"({expected_sql(used[1])})", path.read_text())
     return None
 
 

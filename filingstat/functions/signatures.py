@@ -67,7 +67,8 @@ def canonical_json(members: Column, drop_keys: tuple[str, ...] = ()) -> Column:
     else:
         kept = F.map_filter(members, lambda k, v: v.isNotNull())
     ordered = F.map_from_entries(F.array_sort(F.map_entries(kept)))
-    return ascii_escape(F.to_json(ordered))
+    # Bound to a lambda variable, the text is written once though the escapes use it often.
+    return F.transform(F.array(F.to_json(ordered)), ascii_escape)[0]
 
 
 def signature_from_entries(entries: Column, drop_keys: tuple[str, ...] = ()) -> Column:

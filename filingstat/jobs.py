@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from filingstat.functions.codes import bank_id, file_name, form_id
 from filingstat.operators import facts as facts_ops
-from filingstat.operators import anomaly, quality, stats, versions
+from filingstat.operators import anomaly, quality, repair, stats, versions
 from filingstat.operators.joins import enrich, fact_value_join
 from filingstat.operators.keys import (attach_ids, filing_offsets, high_water, prefix_offsets,
                                       read_high_water)
-from filingstat.plans import aggregates, ingest, refresh, reports
+from filingstat.plans import aggregates, estimates, ingest, publication, refresh, reports
 from filingstat.session import checkpoint_dir, reliable_checkpoint
 from filingstat.streaming import filings as streaming
 from filingstat.sources.filings import scan_filings
@@ -534,6 +534,63 @@ def publishable_totals(spark: SparkSession, base: str, min_banks: int = 3) -> Da
     return reports.publishable_totals(c.submission, c.submission_value, c.bank, c.bank_group, min_banks)
 
 
+def flash_estimate(spark: SparkSession, base: str) -> DataFrame:
+    """Bank-group totals of the latest date, with the last returns of banks yet to report."""
+    c = _cat(spark, base)
+    return estimates.flash_estimate(c.submission, c.submission_value, c.bank, c.bank_group)
+
+
+def resubmission_impact(spark: SparkSession, base: str) -> DataFrame:
+    """What loading the arrived filings would change in stored returns."""
+    c = _cat(spark, base)
+    return estimates.resubmission_impact(_described(c), c.submission, c.submission_value)
+
+
+def submission_repair(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Write the stored facts in standard form to a new table, with a list of what changed."""
+    c = _cat(spark, base)
+    store = store or scratch_store(spark)
+    repair.repair_submission(c.submission, c.bank, c.bank_group, c.form) \
+        .write.parquet(f"{store}/submission_repaired")
+    repaired = spark.read.schema(c.submission.schema).parquet(f"{store}/submission_repaired")
+    repair.repaired_values(c.submission, repaired).write.parquet(f"{store}/submission_repairs")
+    return repaired
+
+
+def report_publish_diff(spark: SparkSession, base: str, as_of_id: int | None = None,
+                        store: str | None = None) -> DataFrame:
+    """Rows of the bank-group report that changed since a load (default: the median load)."""
+    store = store or scratch_store(spark)
+    publication.store_version(bank_group_report_as_of_load(spark, base, as_of_id), store, 1)
+    publication.store_version(bank_group_report(spark, base), store, 2)
+    return publication.report_changes(*[publication.read_version(spark, store, v) for v in (1, 2)])
+
+
+def report_catalog_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Publish reports and named aggregates for other sessions, and total each from one."""
+    publication.publish_catalog(spark, base)
+    return publication.published_totals(spark)
+
+
+def reporting_cycle(spark: SparkSession, base: str, cycle_id: int = 1,
+                    execution_time: dt.datetime = DEFAULT_EXECUTION_TIME,
+                    store: str | None = None) -> DataFrame:
+    """Load the arrived filings beside the stored facts and renew all reports and aggregates.
+
+    Everything is written below ``store``; the refreshed bank-group report is returned.
+    """
+    c = _cat(spark, base)
+    store = store or scratch_store(spark)
+    ingest.seed_store(c.submission, c.submission_value, store)
+    ingest.ingest(spark, c.filing, store, c.bank, c.bank_group, c.form, c.submission.select("submission_id"))
+    refresh.refresh_reports(spark, store, ingest.read_store_table(spark, store, "submission"),
+                            ingest.read_store_table(spark, store, "submission_value"), c.bank, c.bank_group)
+    report = refresh.read_report(spark, store, "bank_group_report")
+    refresh.record_history(spark, store, aggregates.loans_to_local_authorities(report),
+                           aggregates.transit_deductions(report, *_factors(c)), cycle_id, execution_time)
+    return report
+
+
 # ---- streaming --------------------------------------------------------------
 
 def _filing_stream(spark: SparkSession, base: str) -> DataFrame:

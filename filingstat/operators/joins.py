@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingstat.session import reliable_checkpoint
+
 VALUE_COLUMNS = ("submission_value_id", "numeric_position", "tab_value",
                  "x_axis_value", "y_axis_value")
 
@@ -72,3 +74,12 @@ def country_groups(country: DataFrame, country_group: DataFrame) -> DataFrame:
             .join(country_group.select("country_group_id", "country_group"),
                   "country_group_id", "left")
             .select("country_id", "country_group"))
+
+
+def broadcast_if_small(lookup: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """``lookup`` computed once and marked for broadcast if it has at most ``most_rows`` rows.
+
+    A larger one is joined by shuffle, where adaptive execution splits hot keys.
+    """
+    lookup = reliable_checkpoint(lookup)
+    return F.broadcast(lookup) if lookup.count() <= most_rows else lookup

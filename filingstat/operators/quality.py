@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from filingstat.functions.codes import bank_id, file_name, form_id
 from filingstat.functions.signatures import parse_signature
 from filingstat.functions.values import DATETIME_PATTERN, strip_space
-from filingstat.operators.joins import enrich
+from filingstat.operators.joins import broadcast_if_small, enrich
 
 # Stored member columns and the dimension key each comes from.
 MEMBER_KEYS = {
@@ -28,6 +28,8 @@ MEMBER_KEYS = {
     "MCB": "eba_dim:MCB",
 }
 MEMBER_COLUMNS = tuple(MEMBER_KEYS)
+# The same with the reporting date: every stored column that repeats a signature member.
+SIGNATURE_KEYS = {"reference_date": "period", **MEMBER_KEYS}
 
 
 def orphan_values(submission: DataFrame, values: DataFrame) -> DataFrame:
@@ -111,34 +113,42 @@ def _stacked_members(submission: DataFrame, extra: tuple[str, ...] = ()) -> Data
     return submission.select(*extra, F.inline(pairs))
 
 
+def member_spellings(submission: DataFrame) -> DataFrame:
+    """(column_name, value, trimmed, canonical) of every distinct stored member code.
+
+    ``canonical`` is the most frequent trimmed spelling among the codes that are equal
+    ignoring case and outer white space (ties: least by code point).
+    """
+    spelled = (_stacked_members(submission).where(F.col("value").isNotNull())
+               .groupBy("column_name", "value").agg(F.count("*").alias("n"))
+               .withColumn("trimmed", strip_space(F.col("value"))))
+    uses = F.sum("n").over(Window.partitionBy("column_name", "trimmed"))
+    by_class = Window.partitionBy("column_name", F.lower("trimmed")).orderBy(F.desc("uses"), "trimmed")
+    return (spelled.withColumn("uses", uses).withColumn("canonical", F.first("trimmed").over(by_class))
+            .select("column_name", "value", "trimmed", "canonical"))
+
+
 def member_code_hygiene(submission: DataFrame) -> DataFrame:
     """Member codes and dates written in a non-standard way.
 
     Issues: ``whitespace`` (leading or trailing white space), ``case_variant`` (the
     trimmed value differs from its class's most frequent spelling, where a class is
     the values equal ignoring case) and ``date_format`` (a reference date not
-    written 'YYYY-MM-DDTHH:MM:SS').
+    written 'YYYY-MM-DDTHH:MM:SS'). The few odd spellings are found first, and the
+    facts are then looked up in them without being shuffled.
     """
-    members = (_stacked_members(submission, ("submission_id",))
-               .where(F.col("value").isNotNull())
-               .withColumn("trimmed", strip_space(F.col("value"))))
-    spelled = members.groupBy("column_name", "trimmed").agg(F.count("*").alias("n"))
-    by_class = Window.partitionBy("column_name", F.lower("trimmed")).orderBy(
-        F.col("n").desc(), F.col("trimmed"))
-    canonical = (spelled.withColumn("canonical", F.first("trimmed").over(by_class))
-                 .select("column_name", "trimmed", "canonical"))
-    whitespace = members.where(F.col("value") != F.col("trimmed")) \
-        .select("submission_id", "column_name", "value", F.lit("whitespace").alias("issue"))
-    variants = (members.join(canonical, ["column_name", "trimmed"])
-                .where(F.col("trimmed") != F.col("canonical"))
-                .select("submission_id", "column_name", "value",
-                        F.lit("case_variant").alias("issue")))
+    odd = broadcast_if_small(member_spellings(submission).where("value <> canonical"))
+    issues = F.array_compact(F.array(
+        F.when(F.col("value") != F.col("trimmed"), F.lit("whitespace")),
+        F.when(F.col("trimmed") != F.col("canonical"), F.lit("case_variant"))))
+    members = (_stacked_members(submission, ("submission_id",)).join(odd, ["column_name", "value"])
+               .select("submission_id", "column_name", "value", F.explode(issues).alias("issue")))
     dates = (submission.where(F.col("reference_date").isNotNull()
                               & ~F.col("reference_date").rlike(DATETIME_PATTERN))
              .select("submission_id", F.lit("reference_date").alias("column_name"),
                      F.col("reference_date").alias("value"),
                      F.lit("date_format").alias("issue")))
-    return whitespace.unionByName(variants).unionByName(dates)
+    return members.unionByName(dates)
 
 
 def signature_consistency(submission: DataFrame) -> DataFrame:
@@ -147,7 +157,7 @@ def signature_consistency(submission: DataFrame) -> DataFrame:
     Rows without a signature, or whose signature is not a JSON object, are
     skipped; RPR is not compared on form PB, where it is NULL by rule.
     """
-    pairs = {"reference_date": "period", **MEMBER_KEYS}
+    pairs = SIGNATURE_KEYS
     parsed = (submission.select("submission_id", "form_id", *pairs,
                                 parse_signature(F.col("data_point_signature")).alias("_sig"))
               .where(F.col("_sig").isNotNull()))

@@ -4,7 +4,7 @@ A fact is identified by bank, form, reporting date and signature (NULL equal to
 NULL); ids count loads, so the greatest ``submission_id`` of a key is its current
 version. Repeated rows with one id are copies and count once.
 
-Current versions use ``max_by`` in a grouped aggregate rather than a window: the
+Current versions use the greatest id of a grouped aggregate rather than a window: the
 partial aggregate keeps one row per key and task before the shuffle, so a fact
 loaded very many times costs no more than any other.
 """
@@ -31,19 +31,10 @@ def value_totals(values: DataFrame) -> DataFrame:
             .agg(F.sum("numeric_position").alias("numeric_position")))
 
 
-def current_versions(submission: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
-    """One row per fact key: the current ``submission_id`` and the number of versions.
-
-    ``columns`` are carried from the current version's row.
-    """
-    aggs = [F.max("submission_id").alias("submission_id"),
-            F.countDistinct("submission_id").alias("versions")]
-    if columns:
-        aggs.append(F.max_by(F.struct(*columns), "submission_id").alias("_row"))
-    out = keyed_facts(submission).groupBy(*FACT_KEY).agg(*aggs)
-    if columns:
-        out = out.select(*FACT_KEY, "submission_id", "versions", "_row.*")
-    return out
+def current_versions(submission: DataFrame) -> DataFrame:
+    """One row per fact key: the current ``submission_id`` and the number of versions."""
+    return keyed_facts(submission).groupBy(*FACT_KEY).agg(
+        F.max("submission_id").alias("submission_id"), F.countDistinct("submission_id").alias("versions"))
 
 
 def fact_current_version(submission: DataFrame, values: DataFrame) -> DataFrame:
@@ -54,10 +45,14 @@ def fact_current_version(submission: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def current_fact_rows(submission: DataFrame) -> DataFrame:
-    """The stored row of each fact's current version, once per key."""
-    others = tuple(c for c in submission.columns if c not in FACT_KEY + ("submission_id",))
-    current = current_versions(submission, others)
-    return current.select(*submission.columns)
+    """The stored row of each fact's current version, once per key.
+
+    Only ids are aggregated; the rows follow by their id, whose copies are all alike.
+    """
+    facts = keyed_facts(submission)
+    current = facts.groupBy(*FACT_KEY).agg(F.max("submission_id").alias("submission_id"))
+    return facts.join(current.select("submission_id"), "submission_id", "left_semi").distinct() \
+        .select(*submission.columns)
 
 
 def fact_version_history(submission: DataFrame) -> DataFrame:
@@ -77,17 +72,18 @@ def fact_version_history(submission: DataFrame) -> DataFrame:
 
 
 def fact_revisions(submission: DataFrame, values: DataFrame) -> DataFrame:
-    """First and last stored amount of every fact loaded more than once."""
-    versions = (keyed_facts(submission).select(*FACT_KEY, "submission_id").distinct()
-                .join(value_totals(values), "submission_id", "left"))
-    per_key = versions.groupBy(*FACT_KEY).agg(
-        F.count("*").alias("versions"),
-        F.min("submission_id").alias("first_submission_id"),
-        F.max("submission_id").alias("last_submission_id"),
-        F.min_by("numeric_position", "submission_id").alias("first_value"),
-        F.max_by("numeric_position", "submission_id").alias("last_value"))
-    return (per_key.where(F.col("versions") >= 2)
-            .withColumn("changed", ~F.col("first_value").eqNullSafe(F.col("last_value"))))
+    """First and last stored amount of every fact loaded more than once.
+
+    Facts with a single version leave before any amount is looked up.
+    """
+    revised = (keyed_facts(submission).select(*FACT_KEY, "submission_id").distinct().groupBy(*FACT_KEY)
+               .agg(F.count("*").alias("versions"), F.min("submission_id").alias("first_submission_id"),
+                    F.max("submission_id").alias("last_submission_id")).where(F.col("versions") >= 2))
+    totals = value_totals(values)
+    return (revised.join(totals.toDF("first_submission_id", "first_value"), "first_submission_id", "left")
+            .join(totals.toDF("last_submission_id", "last_value"), "last_submission_id", "left")
+            .select(*FACT_KEY, "versions", "first_submission_id", "last_submission_id", "first_value", "last_value",
+                    (~F.col("first_value").eqNullSafe(F.col("last_value"))).alias("changed")))
 
 
 def fact_value_history_by_cell(submission: DataFrame, values: DataFrame) -> DataFrame:

@@ -174,15 +174,14 @@ def ingest(spark: SparkSession, filing: DataFrame, store: str, bank: DataFrame,
     refreshes rewrite single dates. Value rows are appended first: reports start from
     ``submission``, so a load that stops half way leaves only unreachable amounts, and
     the counters never reuse an id. Ids continue those of the store's ``submission_value``
-    and of ``counters``, a table of the same kind kept elsewhere. Rejected filings are
+    and of ``counters``, a table with ids of the same kinds kept elsewhere. Rejected filings are
     appended to ``filing_reject``, and ``load_log`` tells which filing a fact came from.
     Returns row counts of what was written.
     """
     with loader_lock(spark, store):
         stored = _read_or_empty(spark, store, "submission_value", SUBMISSION_VALUE_SCHEMA)
         if counters is not None:
-            names = SUBMISSION_VALUE_SCHEMA.names
-            stored = stored.select(*names).union(counters.select(*names))
+            stored = stored.unionByName(counters, allowMissingColumns=True)
         scanned = reliable_checkpoint(scan_filings(filing))
         facts = reliable_checkpoint(load_facts(scanned, read_high_water(stored), bank, bank_group, form))
         write_by_date(_stored_values(facts), table_path(store, "submission_value"))

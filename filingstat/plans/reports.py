@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filingstat.functions.signatures import cell_signature
+from filingstat.functions.signatures import cell_signature, parse_signature
 from filingstat.operators.joins import country_groups, distinct_values, enrich, fact_value_join
 from filingstat.operators.versions import current_fact_rows
 
@@ -98,7 +98,7 @@ def bank_group_report_current(submission: DataFrame, values: DataFrame, bank: Da
     Each current fact counts once even when its row is repeated, and each value
     row once per id, so loading the same file again leaves the report unchanged.
     """
-    facts = enrich(current_fact_rows(submission).select(*FACT_K, "submission_id", "bank_id"),
+    facts = enrich(current_fact_rows(submission.select(*FACT_K, "submission_id", "bank_id", "form_id")),
                    bank, bank_group)
     return grouped_sum(fact_value_join(facts, distinct_values(values)), ("bank_group",))
 
@@ -137,8 +137,8 @@ def cross_bank_total(submission: DataFrame, values: DataFrame,
     """
     facts = (snapshot(submission, as_of)
              .select(*FACT_K, "submission_id", "bank_id")
-             .withColumn("cell_signature", cell_signature(F.col("data_point_signature")))
-             .where(F.col("cell_signature").isNotNull()))
+             .where(parse_signature(F.col("data_point_signature")).isNotNull())
+             .withColumn("cell_signature", cell_signature(F.col("data_point_signature"))))
     rows = fact_value_join(facts, values)
     return (rows.groupBy(*CELL_K)
             .agg(F.sum("numeric_position").alias(SUM),
