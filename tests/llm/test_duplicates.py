@@ -10,6 +10,7 @@ import xxhash
 
 from filingstat.llm.components import connected_components
 from filingstat.llm.exact_dedup import exact_duplicates
+from filingstat.llm.line_dedup import line_groups
 from filingstat.llm.simhash_trees import near_components, near_duplicates, simhash
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "one two", "Ünï cödé \x0b x y z", "a b c d", "A B c d",
@@ -88,3 +89,15 @@ def test_exact_duplicates_match_a_plain_grouping(spark):
 def test_empty_tables_give_empty_results(spark):
     empty = frame(spark, ["x"]).limit(0)
     assert not near_duplicates(empty).count() and not exact_duplicates(empty).count()
+
+
+def test_similar_lines_meet_in_crowded_bands(spark):
+    """Many different lines that start alike fill the same bands; each has one near copy."""
+    alike = "alpha beta gamma delta epsilon zeta eta theta"
+    rows = []
+    for i in range(200):
+        own = " ".join(f"{word}{i}" for word in "kilo lima mike november oscar papa quebec romeo sierra tango".split())
+        rows += [(2 * i, f"{alike} {own} {own[::-1]}"), (2 * i + 1, f"{alike} {own} {own[::-1]} end")]
+    found = line_groups(spark.createDataFrame(rows, "doc_id long, text string")).where("not kept").collect()
+    assert all(row.keep_doc_id == row.doc_id - 1 for row in found)
+    assert len(found) >= 190
