@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +12,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filingstat.session import checkpoint_dir
+
 
 def read_documents(spark: SparkSession, base: str) -> DataFrame:
     """The documents table below ``base``."""
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared checkpoint folder, removed at the end with the tables in it."""
+    path = f"{checkpoint_dir(spark)}/work-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored_table(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, written as Parquet and read again: a cut of lineage in a third of a checkpoint's space."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Regroup a partition sorted by ``keys`` so that no group is cut between two tables.
 
