@@ -101,3 +101,8 @@ def test_similar_lines_meet_in_crowded_bands(spark):
     found = line_groups(spark.createDataFrame(rows, "doc_id long, text string")).where("not kept").collect()
     assert all(row.keep_doc_id == row.doc_id - 1 for row in found)
     assert len(found) >= 190
+
+
+def test_lines_after_a_carriage_return_are_compared_by_their_text(spark):
+    docs = spark.createDataFrame([(1, "\ralpha"), (2, "\romega"), (3, "\ralpha"), (4, None)], "doc_id long, text string")
+    assert {row.doc_id: row.keep_doc_id for row in line_groups(docs).collect()} == {1: 1, 2: 2, 3: 1}
