@@ -32,7 +32,7 @@ def working_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def stored_table(rows: DataFrame, path: str) -> DataFrame:
-    """The rows, written as Parquet and read again: a cut of lineage in a third of a checkpoint's space."""
+    """The rows, written as Parquet and read again: which cuts lineage and takes less space than a checkpoint."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
