@@ -103,6 +103,19 @@ def test_similar_lines_meet_in_crowded_bands(spark):
     assert len(found) >= 190
 
 
+def test_every_similar_pair_is_found_among_many_lines_alike(spark):
+    """Lines of the same few common words, of which each has one near copy and no other."""
+    dice = random.Random(8)
+    common = [f"word{i:02d}of the common kind" for i in range(40)]
+    lines = []
+    for _ in range(400):
+        own = dice.sample(common, 20)
+        lines += [" ".join(own), " ".join([*own, "end"])]
+    found = line_groups(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    groups = {row.doc_id: row.group_id for row in found}
+    assert all(groups[i] == groups[i + 1] for i in range(0, len(lines), 2))
+
+
 def test_lines_after_a_carriage_return_are_compared_by_their_text(spark):
     docs = spark.createDataFrame([(1, "\ralpha"), (2, "\romega"), (3, "\ralpha"), (4, None)], "doc_id long, text string")
     assert {row.doc_id: row.keep_doc_id for row in line_groups(docs).collect()} == {1: 1, 2: 2, 3: 1}
