@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,19 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+# Where a word of a name starts: DB_USER and dbUser hold the word user, superuser does not.
+_WORD = r"(?:(?<![^\W_])|(?-i:(?<=[a-z])(?=[A-Z])))"
 # Weak parts: common in harmless text, so none of them is reported alone.
-IDENTIFIER = re.compile(r"""\b(?:user(?:_?name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""",
-                        re.ASCII | re.IGNORECASE)
-WEAK_SECRET = re.compile(r"""\b(?:pwd|pass|auth|private_?key|credential)["']?\x20*[:=]\x20*["']?[^\s"',;]{6,}""",
-                         re.ASCII | re.IGNORECASE)
+IDENTIFIER = re.compile(_WORD + r"""(?:(?:user|login|account)(?:[_-]?(?:name|id))?|client[_-]?id|access[_-]?key[_-]?id)
+    (?:_[a-z0-9]+)?["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.ASCII | re.IGNORECASE | re.VERBOSE)
+_SUFFIX = r"""(?:[_-]?(?:access|key|value|base)
+    |[_-](?!(?:id|name|type|count|length|file|path|url|method)\b)[a-z0-9]+)"""
+WEAK_SECRET = re.compile(_WORD + rf"""
+    (?:(?:pwd|pass|auth|credentials?|(?:private|access|account|shared)[_-]?key){_SUFFIX}{{0,3}}
+    |(?:passwd|password|secret|token|api_?key){_SUFFIX}{{1,3}})
+    ["']?\x20*[:=]\x20*["']?[^\s"',;]{{6,}}""", re.ASCII | re.IGNORECASE | re.VERBOSE)
+# The secret half of an access key, when it stands without a name.
+BARE_KEY = re.compile(r"(?<![A-Za-z0-9/+])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])")
 ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]*://[^\s"'<>]{3,}""", re.ASCII)
 KINDS = ("assign", "access", "hex", "identifier", "weak_secret", "endpoint")
 # Parts belong together within one paragraph and this many characters.
@@ -35,22 +44,33 @@ def strong_spans(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
+def _apart(spans: list[tuple[int, int, int]], others: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The spans that overlap none of the others."""
+    others = sorted(others)
+    starts, ends = [start for start, _, _ in others], [0, *accumulate((end for _, _, end in others), max)]
+    return [span for span in spans if ends[bisect_left(starts, span[2])] <= span[0]]
+
+
 def linked_spans(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Weak parts of credentials that have their counterpart in the same scope.
 
-    A weak secret needs an identifier, an access key or an endpoint near it; a weak
-    identifier or an endpoint needs a secret. Both sides are joined as sorted intervals:
+    A weak secret needs an identifier, an access key or an endpoint near it, and a key
+    without a name needs one of the first two; a weak identifier or an endpoint needs a
+    secret. What is reported by itself is not listed again as a weak part. Both sides are joined as sorted intervals:
     only the nearest counterpart on either side of a part is looked at.
     """
-    if ":" not in text and "=" not in text:
+    keys = [span for span in strong if span[1] == 1]
+    if ":" not in text and "=" not in text and not keys:
         return []
-    secrets = [(m.start(), 4, m.end()) for m in WEAK_SECRET.finditer(text)]
     named_secrets = [span for span in strong if span[1] == 0]
-    if not secrets and not named_secrets:
+    secrets = _apart([(m.start(), 4, m.end()) for m in WEAK_SECRET.finditer(text)], named_secrets + keys)
+    identifiers = _apart([(m.start(), 3, m.end()) for m in IDENTIFIER.finditer(text)], keys)
+    bare = _apart([(m.start(), 4, m.end()) for m in BARE_KEY.finditer(text)],
+                  strong + secrets + identifiers) if keys or identifiers else []
+    if not secrets and not named_secrets and not bare:
         return []
-    owners = [(m.start(), 3, m.end()) for m in IDENTIFIER.finditer(text)]
-    if "://" in text:
-        owners += [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)]
+    endpoints = [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)] if "://" in text else []
+    bare = _apart(bare, endpoints)
     breaks = [m.start() for m in _BREAK.finditer(text)]
 
     def near(spans: list, others: list) -> list:
@@ -66,8 +86,8 @@ def linked_spans(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[in
                     break
         return found
 
-    keys = [span for span in strong if span[1] == 1]
-    return near(secrets, owners + keys) + near(owners, secrets + named_secrets)
+    return (near(secrets, identifiers + endpoints + keys) + near(bare, identifiers + keys)
+            + near(identifiers, secrets + named_secrets + bare) + near(endpoints, secrets + named_secrets))
 
 
 def scan(text: str | None) -> tuple[int, int, int, str, str]:
