@@ -19,8 +19,6 @@ UNKNOWN = "und"
 # Characters parsed in one go, and how many such blocks step forward together.
 BLOCK = 256
 BLOCKS_AT_ONCE = 8192
-PHRASE_BITS = 28
-PHRASE = 1 << PHRASE_BITS
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -53,40 +51,70 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
     return states
 
 
+def packed_rows(rows: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(base, owner, target) of a sparse table whose rows are laid over each other's gaps.
+
+    Column c of row r is at ``base[r] + c``, and it is filled if ``owner`` names r there.
+    The size follows the filled entries, not the columns.
+    """
+    base, single = np.zeros(len(rows), dtype=np.int64), []
+    owner = np.full(4 * width + 4096, -1, dtype=np.int32)
+    at = width  # Rows without entries point below it, where nothing is filled.
+    for row in sorted(range(len(rows)), key=lambda r: -len(rows[r])):
+        if len(rows[row]) < 2:
+            single += [row] * len(rows[row])
+            continue
+        columns = np.array(sorted(rows[row]))
+        while True:
+            if at + 1024 + width > len(owner):
+                owner = np.concatenate([owner, np.full(len(owner), -1, dtype=np.int32)])
+            slots = at + np.flatnonzero(owner[at:at + 1024] < 0)
+            fits = slots[(owner[slots[:, None] + (columns - columns[0])] < 0).all(axis=1)]
+            if len(fits):
+                break
+            at += 1024
+        base[row] = fits[0] - columns[0]
+        owner[base[row] + columns] = row
+    owner = np.concatenate([owner, np.full(len(single) + width, -1, dtype=np.int32)])
+    for row, slot in zip(single, width + np.flatnonzero(owner[width:] < 0)):
+        base[row] = slot - next(iter(rows[row]))
+        owner[slot] = row
+    owner = owner[:max(np.flatnonzero(owner >= 0), default=0) + width + 1]
+    target = np.zeros(len(owner), dtype=np.int32)
+    for row, steps in enumerate(rows):
+        for column, value in steps.items():
+            target[base[row] + column] = value
+    return base, owner, target
+
+
 class CrossParser:
     """Counts, for each language, the longest matches that a text consists of.
 
-    The automata of all languages become one table. An entry holds the next state and, in
-    the bits from PHRASE on, how many phrases end there: a character that the state can't
-    take ends a phrase and starts one anew, and one that the language never has is a
-    phrase of its own. Anything but a letter ends a phrase at no further cost.
+    The automata of all languages share one packed table of next states, so its size
+    follows the samples and not the number of letters. A character that the state can't
+    take ends a phrase and starts one anew, and one that the language never has is a phrase
+    of its own. Anything but a letter ends a phrase at no further cost.
     """
 
     def __init__(self, samples: dict[str, str]) -> None:
         self.languages = sorted(samples)
         letters = sorted({c for text in samples.values() for c in text if c.isalpha()})
-        self.symbols = {letter: i + 2 for i, letter in enumerate(letters)}
-        self.codes = np.array([self.symbols.get(c, c.isalpha()) for c in map(chr, range(0x110000))], dtype=np.int32)
-        self.width, tables, self.starts, size = len(letters) + 2, [], [], 0
-        for lang in self.languages:
-            states = suffix_automaton(samples[lang])
-            self.starts.append(size * self.width)
-            first = np.zeros(self.width, dtype=np.int32)  # 0: other text, 1: an unknown letter
-            for char, target in states[0].items():
-                if char in self.symbols:
-                    first[self.symbols[char]] = target
-            table = np.tile(first, (len(states), 1))
-            ended = np.zeros_like(table)
-            ended[1:] = 1
-            ended[:, 1:] += first[1:] == 0
-            for state, steps in enumerate(states):
-                for char, target in steps.items():
-                    if char in self.symbols:
-                        table[state, self.symbols[char]] = target
-                        ended[state, self.symbols[char]] = 0
-            tables.append(((table + size) * self.width + ended * PHRASE).ravel())
-            size += len(states)
-        self.table = np.concatenate(tables) if tables else np.zeros(0, np.int32)
+        symbols = {letter: i + 2 for i, letter in enumerate(letters)}  # 0: other text, 1: an unknown letter
+        self.codes = np.array([symbols.get(c, c.isalpha()) for c in map(chr, range(0x110000))], dtype=np.int32)
+        rows: list[dict[int, int]] = []
+        self.starts = np.zeros((len(samples), 1), dtype=np.int32)
+        # The state that a symbol leads to from the start of each language.
+        self.first = np.zeros((len(samples), len(letters) + 2), dtype=np.int32)
+        for i, lang in enumerate(self.languages):
+            self.starts[i] = self.first[i] = start = len(rows)
+            steps = [{symbols[char]: start + target for char, target in state.items() if char in symbols}
+                     for state in suffix_automaton(samples[lang])]
+            for symbol, target in steps[0].items():
+                self.first[i, symbol] = target
+            rows += [{}, *steps[1:]]
+        self.lacks = (self.first == self.starts).astype(np.int32)
+        self.lacks[:, 0] = 0
+        self.base, self.owner, self.target = packed_rows(rows, len(letters) + 2)
 
     def _codes(self, text: str) -> np.ndarray:
         """The symbols of a text of many blocks, one row for each position in a block."""
@@ -99,12 +127,13 @@ class CrossParser:
         blocks = ((i, text[at:at + BLOCK - 1].ljust(BLOCK, "\0"))
                   for i, text in enumerate(texts) for at in range(0, len(text), BLOCK - 1))
         while part := list(islice(blocks, BLOCKS_AT_ONCE)):
-            state = np.repeat(np.array(self.starts, np.int32)[:, None], len(part), axis=1)
+            state = np.repeat(self.starts, len(part), axis=1)
             found = np.zeros(state.shape, dtype=np.int32)
             for symbols in self._codes("".join(block for _, block in part)):
-                step = self.table[state + symbols]
-                found += step >> PHRASE_BITS
-                state = step & (PHRASE - 1)
+                at = self.base[state] + symbols
+                goes_on = self.owner[at] == state
+                found += np.where(goes_on, 0, self.lacks[:, symbols] + (state != self.starts))
+                state = np.where(goes_on, self.target[at], self.first[:, symbols])
             np.add.at(counts, [i for i, _ in part], found.T)
         return counts
 
@@ -154,7 +183,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     A text that is null or has no letter gets ``und`` and the score 0, and so does every
     text if nothing is labelled.
     """
-    # The table has a bounded size: CHARS_PER_LANGUAGE bounds the states of each language.
+    # CHARS_PER_LANGUAGE bounds the states of each language and their steps, and so the table.
     parser = docs.sparkSession.sparkContext.broadcast(CrossParser(language_samples(labelled)))
 
     @F.pandas_udf("lang_pred string, score double")
