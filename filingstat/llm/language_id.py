@@ -164,11 +164,11 @@ def language_samples(labelled: DataFrame, chars: int = CHARS_PER_LANGUAGE) -> di
     """
     labelled = labelled.where("lang is not null and length(text) > 0").select(
         "lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).alias("draw"))
-    wanted = 3 * chars / CHARS_PER_DOCUMENT
-    sizes = labelled.groupBy("lang").count().collect()
+    usable = F.least(F.length("text"), F.lit(CHARS_PER_DOCUMENT))
+    sizes = labelled.groupBy("lang").agg(F.sum(usable)).collect()
     if not sizes:
         return {}
-    limit = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, int(min(1, wanted / n) * (1 << 30)))])
+    limit = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, int(min(1, 3 * chars / n) * (1 << 30)))])
     rows = labelled.where(F.col("draw") < limit[F.col("lang")]).select(
         "lang", "draw", F.substring("text", 1, CHARS_PER_DOCUMENT).alias("text")).collect()
     texts: dict[str, str] = {}
