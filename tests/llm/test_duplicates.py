@@ -8,6 +8,7 @@ import re
 
 import xxhash
 
+from corpus_pipeline import drop_near_duplicates
 from filingstat.llm.components import connected_components
 from filingstat.llm.exact_dedup import exact_duplicates
 from filingstat.llm.line_dedup import line_groups
@@ -66,6 +67,13 @@ def test_near_duplicates_of_odd_texts(spark):
     assert rows[3].fingerprint == f"{plain_simhash('one'):016x}"
 
 
+def test_near_duplicate_stage_keeps_rows_without_an_id(spark):
+    rows = [(1, "a b c d"), (2, "a b c d"), (3, "quite another text"), (3, "a b c d"), (None, "a b c d"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, kept)) == sorted(str(row) for row in docs.where("doc_id is null or doc_id <> 2").collect())
+
+
 def test_long_chain_becomes_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(7, 7), (100, 101), (None, 3)], "x int, y int")
     found = {r.node: r.component for r in connected_components(edges).collect()}
