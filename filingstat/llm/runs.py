@@ -78,3 +78,35 @@ def join_small(rows: DataFrame, lookup: DataFrame, on: list[str], how: str = "le
     """
     small = lookup.limit(most_rows + 1).count() <= most_rows
     return rows.join(F.broadcast(lookup) if small else lookup, on, how)
+
+
+_ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
+
+
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow schema of columns written like ``id long, name string``."""
+    return pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in (column.split() for column in columns.split(", "))])
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches, one by one."""
+    for batch in batches:
+        yield from zip(*[column.to_pylist() for column in batch.columns])
+
+
+def batches_of(rows: Iterator[tuple], schema: pa.Schema, most_rows: int = 10_000,
+               most_bytes: int = 1 << 24) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of so many rows, or fewer when their texts and bytes are long."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+        if len(held) == most_rows or size >= most_bytes:
+            yield _batch(held, schema)
+            held, size = [], 0
+    if held:
+        yield _batch(held, schema)
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
