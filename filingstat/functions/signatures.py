@@ -71,14 +71,43 @@ def canonical_json(members: Column, drop_keys: tuple[str, ...] = ()) -> Column:
     return F.transform(F.array(F.to_json(ordered)), ascii_escape)[0]
 
 
+def _quoted(text: Column) -> Column:
+    """Text as a JSON string."""
+    return F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]\z", 1)
+
+
 def signature_from_entries(entries: Column, drop_keys: tuple[str, ...] = ()) -> Column:
-    """Signature from an array of ``(key, value)`` structs with unique keys."""
+    """Signature from an array of ``(key, value)`` structs with unique keys, all values text."""
     return canonical_json(F.map_from_entries(entries), drop_keys)
 
 
+def signature_of_members(entries: Column, drop_keys: tuple[str, ...] = ()) -> Column:
+    """Signature from an array of ``(key, value, is_text)`` structs with unique keys.
+
+    A value that is not text, such as a number, holds its JSON and is written without quotes,
+    so the number 5 and the text "5" differ.
+    """
+    text = signature_from_entries(F.transform(entries, lambda e: F.struct(e["key"], e["value"])), drop_keys)
+    kept = F.array_sort(F.filter(entries, lambda e: e["value"].isNotNull() & ~e["key"].isin(*drop_keys)))
+    written = F.transform(kept, lambda e: F.concat(
+        _quoted(e["key"]), F.lit(":"), F.when(e["is_text"], _quoted(e["value"])).otherwise(e["value"])))
+    typed = F.transform(F.array(F.concat(F.lit("{"), F.array_join(written, ","), F.lit("}"))), ascii_escape)[0]
+    return F.when(F.exists(entries, lambda e: ~e["is_text"]), typed).otherwise(text)
+
+
+def _last_of_each_key(members: Column) -> Column:
+    """A parsed map without the members whose key comes again later."""
+    later = F.map_from_entries(F.filter(F.map_entries(members), lambda e, i: ~F.array_contains(
+        F.slice(F.map_keys(members), i + 2, F.size(members)), e["key"])))
+    return F.when(F.size(F.array_distinct(F.map_keys(members))) < F.size(members), later).otherwise(members)
+
+
 def parse_signature(signature: Column) -> Column:
-    """A stored signature as ``map<string,string>``; NULL when not a JSON object."""
-    return F.from_json(signature, "map<string,string>")
+    """A stored signature as ``map<string,string>``; NULL when not a JSON object.
+
+    The last of repeated keys counts.
+    """
+    return F.transform(F.array(F.from_json(signature, "map<string,string>")), _last_of_each_key)[0]
 
 
 def cell_signature(signature: Column) -> Column:

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Reporting periods: a local date-time, or a date meaning midnight.
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strip_space(text: Column) -> Column:
@@ -21,10 +21,12 @@ def strip_space(text: Column) -> Column:
 def amount(text: Column) -> Column:
     """Amount of a fact's value text as a double; NULL when it is not a number.
 
-    Empty text, 'n/a' and numbers with thousands separators give NULL.
+    Empty text, 'n/a', numbers with thousands separators and numbers too large for a double
+    give NULL.
     """
     clean = strip_space(text)
-    return F.when(clean.rlike(NUMBER_PATTERN), clean.try_cast("double"))
+    number = F.when(clean.rlike(NUMBER_PATTERN), clean.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def period_timestamp(text: Column) -> Column:

@@ -235,7 +235,7 @@ def bank_group_report_current(spark: SparkSession, base: str) -> DataFrame:
 
 
 def median_load_id(submission: DataFrame) -> int:
-    """The median distinct ``submission_id`` (the lower one for an even count).
+    """The median distinct ``submission_id`` (the lower one for an even count), 0 if there is none.
 
     Exact and distributed: ids are numbered by a range-partitioned prefix sum and
     only the id at the middle rank is collected.
@@ -245,7 +245,8 @@ def median_load_id(submission: DataFrame) -> int:
     ranked = prefix_offsets(ids, ["submission_id"], "_one")
     n = ranked.count()
     middle = (n + 1) // 2
-    return ranked.where(F.col("offset") == middle - 1).first()["submission_id"]
+    row = ranked.where(F.col("offset") == middle - 1).first()
+    return row["submission_id"] if row else 0
 
 
 def bank_group_report_as_of_load(spark: SparkSession, base: str,

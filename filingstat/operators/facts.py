@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingstat.functions.codes import FORM_PB, bank_id, form_id, table_code
-from filingstat.functions.signatures import ENTITY_KEY, signature_from_entries
+from filingstat.functions.signatures import ENTITY_KEY, signature_of_members
 from filingstat.functions.values import amount, period_timestamp
 
 # Dimension keys of a filing and the stored member columns they fill, in the
@@ -60,7 +60,7 @@ def describe_facts(facts: DataFrame) -> DataFrame:
     Input is :func:`explode_facts`. Member text is kept exactly; RPR is NULL on
     form PB even when present; the signature keeps every dimension.
     """
-    members = F.map_from_entries(F.col("dimensions"))
+    members = F.map_from_entries(F.transform("dimensions", lambda d: F.struct(d["key"], d["value"])))
     form = form_id(F.col("file_name"))
     cols = {
         "form_id": form,
@@ -73,9 +73,9 @@ def describe_facts(facts: DataFrame) -> DataFrame:
             value = F.when(form != F.lit(FORM_PB), value)
         cols[name] = value
     cols["data_point_signature"] = F.when(
-        F.col("has_dimensions"), signature_from_entries(F.col("dimensions")))
+        F.col("has_dimensions"), signature_of_members(F.col("dimensions")))
     cols["cell_signature"] = F.when(
-        F.col("has_dimensions"), signature_from_entries(F.col("dimensions"), (ENTITY_KEY,)))
+        F.col("has_dimensions"), signature_of_members(F.col("dimensions"), (ENTITY_KEY,)))
     cols["tab_value"] = table_code(F.col("table"))
     cols["x_axis_value"] = F.col("x")
     cols["y_axis_value"] = F.col("y")

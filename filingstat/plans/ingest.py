@@ -21,14 +21,15 @@ import uuid
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from filingstat.functions.values import DATE_PATTERN, DATETIME_PATTERN
 from filingstat.operators.facts import describe_facts, explode_facts
 from filingstat.operators.joins import enrich
 from filingstat.operators.keys import attach_ids, filing_offsets, read_high_water
-from filingstat.session import reliable_checkpoint
+from filingstat.session import hadoop_path, path_exists, reliable_checkpoint
 from filingstat.sources.filings import scan_filings
 from filingstat.sources.tables import (SUBMISSION_SCHEMA, SUBMISSION_VALUE_SCHEMA,
                                        table_path)
@@ -102,12 +103,6 @@ def value_rows(facts: DataFrame, *extra: str) -> DataFrame:
                           for f in SUBMISSION_VALUE_SCHEMA.fields], *extra)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 @contextmanager
 def loader_lock(spark: SparkSession, store: str):
     """Hold ``<store>/_loader.lock`` while loading: one loader at a time.
@@ -116,7 +111,7 @@ def loader_lock(spark: SparkSession, store: str):
     application and start, so that a lock left by a killed loader can be told and
     removed by hand.
     """
-    fs, path = _fs(spark, f"{store}/_loader.lock")
+    fs, path = hadoop_path(spark, f"{store}/_loader.lock")
     stream = fs.create(path, False)
     stream.writeBytes(f"{spark.sparkContext.applicationId} {datetime.now(timezone.utc).isoformat()}\n")
     stream.close()
@@ -130,15 +125,20 @@ STORED_VALUE_SCHEMA = T.StructType(
     SUBMISSION_VALUE_SCHEMA.fields + [T.StructField("reference_date", T.StringType())])
 
 
+def date_key(date: Column) -> Column:
+    """The folder that holds a ``reference_date``: its own, or one for all that are not written as a date."""
+    return (F.when(date.isNull(), "none").when(date.rlike(DATETIME_PATTERN) | date.rlike(DATE_PATTERN), F.concat(F.lit("d"), date))
+            .otherwise("other"))
+
+
 def write_by_date(rows: DataFrame, path: str, mode: str = "append") -> None:
-    """Write rows into one folder for each ``reference_date``.
+    """Write rows into the folders of their ``reference_date``, see :func:`date_key`.
 
-    The folder name has a letter before the date: an empty date would otherwise be read
-    back as NULL. ``overwrite`` replaces only the dates that ``rows`` has.
+    ``overwrite`` replaces the folders that ``rows`` has anything for, as a whole. Rows are
+    gathered by folder first, so a date gets few files; a large one is split over several tasks.
     """
-    key = F.coalesce(F.concat(F.lit("d"), "reference_date"), F.lit("none"))
-    rows.withColumn(DATE_KEY, key).write.mode(mode).option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(DATE_KEY).parquet(path)
+    keyed = rows.withColumn(DATE_KEY, date_key(F.col("reference_date"))).hint("rebalance", F.col(DATE_KEY))
+    keyed.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(DATE_KEY).parquet(path)
 
 
 def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -148,8 +148,7 @@ def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 
 def _read_or_empty(spark: SparkSession, store: str, name: str, schema) -> DataFrame:
-    fs, path = _fs(spark, table_path(store, name))
-    if fs.exists(path):
+    if path_exists(spark, table_path(store, name)):
         return read_store_table(spark, store, name)
     return spark.createDataFrame([], schema)
 
@@ -260,11 +259,10 @@ def upsert(spark: SparkSession, filing: DataFrame, store: str, bank: DataFrame,
         try:
             incoming = reliable_checkpoint(latest_incoming(
                 load_facts(scanned, read_high_water(values), bank, bank_group, form)))
-            dates = incoming.select("reference_date").distinct()
+            folders = incoming.select(date_key(F.col("reference_date")).alias("_folder")).distinct()
 
             def on_touched(df: DataFrame) -> DataFrame:
-                return df.join(dates, df["reference_date"].eqNullSafe(dates["reference_date"]),
-                               "left_semi")
+                return df.join(folders, date_key(df["reference_date"]) == folders["_folder"], "left_semi")
 
             touched = on_touched(submission)
             keys = incoming.select(*FACT_KEY)
@@ -284,6 +282,6 @@ def upsert(spark: SparkSession, filing: DataFrame, store: str, bank: DataFrame,
                               table_path(store, name), "overwrite")
             return {"incoming": incoming.count()}
         finally:
-            fs, staged_path = _fs(spark, staging)
+            fs, staged_path = hadoop_path(spark, staging)
             if fs.exists(staged_path):
                 fs.delete(staged_path, True)

@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from filingstat.operators.joins import enrich, fact_value_join
 from filingstat.plans import reports
-from filingstat.plans.ingest import write_by_date
 from filingstat.plans.aggregates import history_rows
+from filingstat.plans.ingest import date_key, write_by_date
+from filingstat.session import hadoop_path, path_exists
 from filingstat.sources.tables import AGGREGATION_SCHEMA
 
 REPORTS = ("bank_group_report", "box_code_report", "country_report")
@@ -28,17 +29,6 @@ FINGERPRINTS = "_report_fingerprints"
 LIVE = "_live"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
-    return fs.exists(hpath)
-
-
 def date_fingerprints(submission: DataFrame, values: DataFrame, bank: DataFrame,
                       bank_group: DataFrame) -> DataFrame:
     """Per reporting date: row count and an order-free hash sum of what reports read."""
@@ -67,13 +57,16 @@ def _write_dates(spark: SparkSession, report: DataFrame, dates: list[str | None]
     """Replace the given dates in the report table at ``path`` and leave the others alone.
 
     The new rows are staged first and then swapped in date by date. Every date gets a
-    marker row as well, so a date without any facts left replaces its old rows too.
+    marker row as well, so a date without any facts left replaces its old rows too. Texts that
+    are no date share a folder and are replaced together.
     """
-    known = [date for date in dates if date is not None]
-    on_dates = F.col("reference_date").isin(known)
-    if len(known) < len(dates):
-        on_dates = on_dates | F.col("reference_date").isNull()
     markers = spark.createDataFrame([(date, False) for date in dates], f"reference_date string, {LIVE} boolean")
+    folders = {row[0] for row in markers.select(date_key(F.col("reference_date"))).distinct().collect()}
+    on_dates = F.col("reference_date").isin([date for date in dates if date is not None])
+    if None in dates:
+        on_dates = on_dates | F.col("reference_date").isNull()
+    if "other" in folders:
+        on_dates = on_dates | (date_key(F.col("reference_date")) == "other")
     report.where(on_dates).withColumn(LIVE, F.lit(True)).unionByName(
         markers, allowMissingColumns=True).write.parquet(staging)
     write_by_date(spark.read.parquet(staging), path, "overwrite")
@@ -97,7 +90,7 @@ def refresh_reports(spark: SparkSession, store: str, submission: DataFrame,
     date_fingerprints(submission, values, bank, bank_group).withColumn("as_of", F.lit(as_of)) \
         .write.parquet(f"{staging}/{FINGERPRINTS}")
     current = spark.read.parquet(f"{staging}/{FINGERPRINTS}")
-    previous = spark.read.parquet(fp_path) if _exists(spark, fp_path) else None
+    previous = spark.read.parquet(fp_path) if path_exists(spark, fp_path) else None
     changed = [r[0] for r in changed_dates(current, previous).collect()]
     before = previous.select("as_of").first() if previous is not None else None
     of_one_date = {as_of} & set(changed) if before and before[0] == as_of else {as_of, *(before or ())}
@@ -115,7 +108,7 @@ def refresh_reports(spark: SparkSession, store: str, submission: DataFrame,
         current.write.mode("overwrite").parquet(fp_path)
         return changed
     finally:
-        fs, hpath = _hadoop_path(spark, staging)
+        fs, hpath = hadoop_path(spark, staging)
         if fs.exists(hpath):
             fs.delete(hpath, True)
 
@@ -138,8 +131,10 @@ def report_schema(name: str) -> T.StructType:
 
 
 def read_report(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A stored report with its declared schema (dates stay text)."""
+    """A stored report with its declared schema (dates stay text); empty if no date had any facts."""
     schema = report_schema(name)
+    if not path_exists(spark, f"{store}/{name}"):
+        return spark.createDataFrame([], schema)
     return (spark.read.schema(schema.add(LIVE, "boolean")).parquet(f"{store}/{name}").where(LIVE)
             .select(*[c for c in schema.names if c != LIVE]))
 
@@ -152,7 +147,7 @@ def record_history(spark: SparkSession, store: str, loans: DataFrame, transit: D
     Returns the appended rows.
     """
     path = f"{store}/aggregation"
-    existing = (spark.read.parquet(path) if _exists(spark, path)
+    existing = (spark.read.parquet(path) if path_exists(spark, path)
                 else spark.createDataFrame([], AGGREGATION_SCHEMA))
     start = existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     rows = history_rows(loans, transit, cycle_id, execution_time, int(start))

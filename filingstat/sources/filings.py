@@ -46,6 +46,7 @@ FACT_TYPE = T.StructType([
     T.StructField("dimensions", T.ArrayType(T.StructType([
         T.StructField("key", T.StringType()),
         T.StructField("value", T.StringType()),
+        T.StructField("is_text", T.BooleanType()),
     ]))),
     T.StructField("info_count", T.IntegerType()),
     T.StructField("table", T.StringType()),
@@ -80,7 +81,7 @@ _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 def _encodable(value) -> bool:
     """False when parsed JSON holds a lone surrogate, which no UTF-8 text can carry."""
     try:
-        json.dumps(_plain(value), ensure_ascii=False).encode("utf-8")
+        _json(value, ascii_only=False).encode("utf-8")
     except UnicodeEncodeError:
         return False
     return True
@@ -103,15 +104,14 @@ def _member(obj, key):
     return found
 
 
-def _plain(value):
-    """Convert parsed JSON back to plain Python values for re-serialisation."""
+def _json(value, ascii_only: bool = True) -> str:
+    """Parsed JSON written compactly again, its numbers as they were; the last of repeated keys counts."""
     if isinstance(value, _Object):
-        return {k: _plain(v) for k, v in value}
+        members = [f"{json.dumps(k, ensure_ascii=ascii_only)}:{_json(v, ascii_only)}" for k, v in dict(value).items()]
+        return "{" + ",".join(members) + "}"
     if isinstance(value, list):
-        return [_plain(v) for v in value]
-    if isinstance(value, _Number):
-        return json.loads(value)
-    return value
+        return "[" + ",".join(_json(v, ascii_only) for v in value) + "]"
+    return str(value) if isinstance(value, _Number) else json.dumps(value, ensure_ascii=ascii_only)
 
 
 def _text(value):
@@ -120,9 +120,7 @@ def _text(value):
         return None
     if isinstance(value, str):
         return str(value)
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    return json.dumps(_plain(value), separators=(",", ":"), ensure_ascii=True)
+    return _json(value)
 
 
 def _fact(key, fact):
@@ -137,8 +135,8 @@ def _fact(key, fact):
     if has_dims:
         latest = {}
         for k, v in dims[0]:
-            latest[k] = _text(v)
-        members = [{"key": k, "value": v} for k, v in latest.items()]
+            latest[k] = v
+        members = [{"key": k, "value": _text(v), "is_text": v is None or type(v) is str} for k, v in latest.items()]
 
     info = _member(fact, INFO_KEY)
     info_list = info[0] if info and isinstance(info[0], list) and not isinstance(info[0], _Object) else []
@@ -156,18 +154,19 @@ def parse_document(body: str | None) -> dict:
     """Parse one filing body into its acceptance verdict and facts.
 
     Accepted: the whole body (trailing white space allowed) is one JSON object
-    whose ``facts`` member is an object, possibly empty. Facts keep document order.
+    whose ``facts`` member is an object, possibly empty. Facts keep document order. A body
+    nested deeper than Python can follow counts as no JSON.
     """
     if body is None:
         return {"accepted": False, "reason": NOT_JSON, "fact_count": None, "facts": None}
     try:
         doc = _loads(body)
+        facts = _member(doc, FACTS_KEY) if isinstance(doc, _Object) else None
+        if not facts or not isinstance(facts[0], _Object):
+            return {"accepted": False, "reason": NO_FACTS_OBJECT, "fact_count": None, "facts": None}
+        rows = [dict(zip(FACT_TYPE.names, _fact(k, v))) for k, v in facts[0]]
     except (ValueError, RecursionError):
         return {"accepted": False, "reason": NOT_JSON, "fact_count": None, "facts": None}
-    facts = _member(doc, FACTS_KEY) if isinstance(doc, _Object) else None
-    if not facts or not isinstance(facts[0], _Object):
-        return {"accepted": False, "reason": NO_FACTS_OBJECT, "fact_count": None, "facts": None}
-    rows = [dict(zip(FACT_TYPE.names, _fact(k, v))) for k, v in facts[0]]
     return {"accepted": True, "reason": None if rows else EMPTY,
             "fact_count": len(rows), "facts": rows}
 

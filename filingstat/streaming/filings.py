@@ -21,6 +21,7 @@ from filingstat.operators.joins import enrich
 from filingstat.operators.keys import (HIGH_WATER_COLUMNS, high_water, prefix_offsets,
                                       read_high_water)
 from filingstat.plans.ingest import load_facts, reject_report, submission_rows, value_rows
+from filingstat.session import hadoop_path, path_exists
 from filingstat.sources.filings import scan_filings
 from filingstat.sources.tables import FILING_SCHEMA, table_path
 
@@ -41,30 +42,19 @@ def read_filing_stream(spark: SparkSession, landing: str, files_per_batch: int |
 def read_table_stream(spark: SparkSession, base: str) -> DataFrame:
     """A stream of the ``filing`` table below ``base``, a folder of files or a single one."""
     path = table_path(base, "filing")
-    fs, hpath = _hadoop(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if fs.getFileStatus(hpath).isDirectory():
         return read_filing_stream(spark, path)
     return read_filing_stream(spark, base, glob=hpath.getName())
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop(spark, path)
-    return fs.exists(hpath)
-
-
 def _batch_path(table: str, batch_id: int) -> str:
     return f"{table}/{BATCH}={batch_id}"
 
 
 def _earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id`` (replays of it excluded)."""
-    if not _exists(spark, table):
+    if not path_exists(spark, table):
         return None
     return spark.read.parquet(table).where(F.col(BATCH) < batch_id)
 
@@ -85,7 +75,7 @@ def _batch_marks(spark: SparkSession, store: str, batch_id: int,
     before is read.
     """
     before = _batch_path(f"{store}/_marks", batch_id - 1)
-    if not _exists(spark, before):
+    if not path_exists(spark, before):
         return base_marks
     row = spark.read.parquet(before).first()
     return tuple(max(base, int(row[c])) for base, c in zip(base_marks, HIGH_WATER_COLUMNS))
