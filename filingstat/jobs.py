@@ -20,7 +20,7 @@ from filingstat.operators import anomaly, quality, repair, stats, versions
 from filingstat.operators.joins import enrich, fact_value_join
 from filingstat.operators.keys import (attach_ids, filing_offsets, high_water, prefix_offsets,
                                       read_high_water)
-from filingstat.plans import aggregates, estimates, ingest, publication, refresh, reports
+from filingstat.plans import aggregates, dimensions, estimates, ingest, publication, refresh, reports
 from filingstat.session import checkpoint_dir, reliable_checkpoint
 from filingstat.streaming import filings as streaming
 from filingstat.sources.filings import scan_filings
@@ -455,6 +455,15 @@ def stale_bank_group(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- statistics -------------------------------------------------------------
 
+def facts_by_dimension(spark: SparkSession, base: str,
+                       selector: aggregates.Selector | None = None) -> DataFrame:
+    """Stored and incoming facts whose dimensions meet a selector, also those without a column."""
+    c = _cat(spark, base)
+    facts = dimensions.stack_facts(dimensions.stored_facts(c.submission, c.submission_value),
+                                   dimensions.incoming_facts(_described(c)))
+    return dimensions.select_by_dimension(facts, selector or dimensions.TRANSACTION_SELECTOR).drop("dimensions")
+
+
 def filing_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per bank, form and date: facts stored, their total and load times."""
     c = _cat(spark, base)
