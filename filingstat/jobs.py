@@ -20,7 +20,7 @@ from filingstat.operators import anomaly, quality, repair, stats, versions
 from filingstat.operators.joins import enrich, fact_value_join
 from filingstat.operators.keys import (attach_ids, filing_offsets, high_water, prefix_offsets,
                                       read_high_water)
-from filingstat.plans import aggregates, dimensions, estimates, ingest, publication, refresh, reports
+from filingstat.plans import aggregates, dimensions, estimates, ingest, publication, refresh, reports, running_report
 from filingstat.session import checkpoint_dir, reliable_checkpoint
 from filingstat.streaming import filings as streaming
 from filingstat.sources.filings import scan_filings
@@ -601,6 +601,21 @@ def reporting_cycle(spark: SparkSession, base: str, cycle_id: int = 1,
     return report
 
 
+def report_follow_load(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Keep a stored bank-group report current while all filings are loaded twice.
+
+    The second load replaces every fact of the first, so it must leave the report as it is.
+    """
+    c = _cat(spark, base)
+    store = store or scratch_store(spark)
+    ingest.seed_store(c.submission, c.submission_value, store)
+    running_report.start(spark, store, c.submission, c.submission_value)
+    for _ in range(2):
+        ingest.upsert(spark, c.filing, store, c.bank, c.bank_group, c.form,
+                      ingest.read_store_table(spark, store, "submission").select("submission_id"))
+    return running_report.read(spark, store, c.bank, c.bank_group)
+
+
 # ---- streaming --------------------------------------------------------------
 
 def _filing_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -29,6 +29,7 @@ from filingstat.functions.values import DATE_PATTERN, DATETIME_PATTERN
 from filingstat.operators.facts import describe_facts, explode_facts
 from filingstat.operators.joins import enrich
 from filingstat.operators.keys import attach_ids, filing_offsets, read_high_water
+from filingstat.plans import running_report
 from filingstat.session import hadoop_path, path_exists, reliable_checkpoint
 from filingstat.sources.filings import scan_filings
 from filingstat.sources.tables import (SUBMISSION_SCHEMA, SUBMISSION_VALUE_SCHEMA,
@@ -242,23 +243,30 @@ def upsert_load_rows(filing: DataFrame, submission: DataFrame, submission_value:
 
 
 def upsert(spark: SparkSession, filing: DataFrame, store: str, bank: DataFrame,
-           bank_group: DataFrame, form: DataFrame) -> dict[str, int]:
+           bank_group: DataFrame, form: DataFrame, counters: DataFrame | None = None) -> dict[str, int]:
     """Reload ``filing`` into the store under ``store`` without duplicating facts.
 
     Both tables are partitioned by the fact's reporting date (see :func:`ingest`).
     Only dates touched by incoming facts are rewritten: their new version (stored
     rows without replaced facts, plus the incoming ones; likewise for value rows)
     is first staged in a fresh folder, then swapped in by a dynamic partition
-    overwrite. Other dates are left untouched.
+    overwrite. Other dates are left untouched. Ids continue those of the store's
+    ``submission_value`` and of ``counters``, as in :func:`ingest`. Rejected filings are
+    appended to ``filing_reject``.
+
+    If the store keeps a running report (:mod:`filingstat.plans.running_report`), the load's
+    changes are added to it. A load that is killed between the tables and the report leaves its
+    lock, and the report then has to be started anew.
     """
     with loader_lock(spark, store):
         submission = _read_or_empty(spark, store, "submission", SUBMISSION_SCHEMA)
         values = _read_or_empty(spark, store, "submission_value", STORED_VALUE_SCHEMA)
         scanned = reliable_checkpoint(scan_filings(filing))
+        numbered = values if counters is None else values.unionByName(counters, allowMissingColumns=True)
         staging = f"{store}/_staging/{uuid.uuid4().hex}"
         try:
             incoming = reliable_checkpoint(latest_incoming(
-                load_facts(scanned, read_high_water(values), bank, bank_group, form)))
+                load_facts(scanned, read_high_water(numbered), bank, bank_group, form)))
             folders = incoming.select(date_key(F.col("reference_date")).alias("_folder")).distinct()
 
             def on_touched(df: DataFrame) -> DataFrame:
@@ -277,10 +285,19 @@ def upsert(spark: SparkSession, filing: DataFrame, store: str, bank: DataFrame,
             }
             for name, rows in new.items():
                 rows.write.parquet(f"{staging}/{name}")
+            reported = running_report.is_kept(spark, store)
+            if reported:
+                gone = touched.join(keys, _same_key(touched, keys), "left_semi")
+                running_report.signed_sums(gone, on_touched(values), -1).unionByName(
+                    running_report.signed_sums(incoming, _stored_values(incoming))).write.parquet(f"{staging}/report")
             for name, rows in new.items():
                 write_by_date(spark.read.schema(rows.schema).parquet(f"{staging}/{name}"),
                               table_path(store, name), "overwrite")
-            return {"incoming": incoming.count()}
+            if reported:
+                running_report.publish_changes(spark, store, f"{staging}/report")
+            rejects = reject_report(scanned).withColumn("load_time", F.current_timestamp())
+            rejects.write.mode("append").parquet(table_path(store, "filing_reject"))
+            return {"incoming": incoming.count(), "rejected": rejects.count()}
         finally:
             fs, staged_path = hadoop_path(spark, staging)
             if fs.exists(staged_path):
