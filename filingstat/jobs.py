@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from filingstat.functions.codes import bank_id, file_name, form_id
 from filingstat.operators import facts as facts_ops
-from filingstat.operators import anomaly, quality, repair, stats, versions
+from filingstat.operators import anomaly, codings, quality, repair, stats, versions
 from filingstat.operators.joins import enrich, fact_value_join
 from filingstat.operators.keys import (attach_ids, filing_offsets, high_water, prefix_offsets,
                                       read_high_water)
-from filingstat.plans import aggregates, dimensions, estimates, ingest, publication, refresh, reports, running_report
+from filingstat.plans import aggregates, dimensions, estimates, ingest, publication, refresh, reports, running_report, vintages
 from filingstat.session import checkpoint_dir, reliable_checkpoint
 from filingstat.streaming import filings as streaming
 from filingstat.sources.filings import scan_filings
@@ -464,6 +464,37 @@ def facts_by_dimension(spark: SparkSession, base: str,
     return dimensions.select_by_dimension(facts, selector or dimensions.TRANSACTION_SELECTOR).drop("dimensions")
 
 
+def miscoded_facts(spark: SparkSession, base: str, ratio: float = 5) -> DataFrame:
+    """Facts that differ in one dimension from a coding that far more banks use."""
+    return codings.miscoded_facts(_cat(spark, base).submission, ratio)
+
+
+def distinct_data_points_by_range(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """About how many data points any range of periods has, from stored summaries."""
+    store = store or scratch_store(spark)
+    codings.store_sketches(_cat(spark, base).submission, store)
+    return codings.data_points_by_range(spark, store)
+
+
+def totals_by_level(spark: SparkSession, base: str) -> DataFrame:
+    """Form-cell totals of every bank, every bank group and all banks together."""
+    c = _cat(spark, base)
+    return reports.totals_by_level(c.submission, c.submission_value, c.bank, c.bank_group)
+
+
+def loans_vintages(spark: SparkSession, base: str) -> DataFrame:
+    """Lending to local authorities as it was known at the end of every month."""
+    c = _cat(spark, base)
+    return vintages.loans_vintages(c.submission, c.submission_value, c.bank, c.bank_group)
+
+
+def transit_deductions_by_date(spark: SparkSession, base: str) -> DataFrame:
+    """The transit formula, called from SQL for every reporting date."""
+    c = _cat(spark, base)
+    dates = c.submission.where("reference_date is not null").select("reference_date").distinct()
+    return aggregates.transit_deductions_by_date(spark, _bank_group_report(c), dates, *_factors(c))
+
+
 def filing_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per bank, form and date: facts stored, their total and load times."""
     c = _cat(spark, base)

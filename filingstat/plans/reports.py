@@ -203,6 +203,23 @@ def compare_reports(left: DataFrame, right: DataFrame, names: tuple[str, str],
     return sums.where(differ).withColumn("excess", a - b)
 
 
+def totals_by_level(submission: DataFrame, values: DataFrame, bank: DataFrame, bank_group: DataFrame) -> DataFrame:
+    """Totals per date and form cell at three levels: every bank, every bank group, and all banks.
+
+    ``level`` is 'bank', 'bank_group' or 'all'. ``n_banks`` counts banks exactly, those with only
+    NULL amounts included. Facts are added up per bank first, so the levels are made from a
+    table with one row for each bank and cell, in one pass.
+    """
+    cell = ("reference_date", "tab_value", "x_axis_value", "y_axis_value")
+    facts = enrich(_reportable(submission).select("reference_date", "submission_id", "bank_id"), bank, bank_group)
+    banks = fact_value_join(facts, values).groupBy(*cell, "bank_group", "bank_id").agg(F.sum("numeric_position").alias("_total"))
+    levels = banks.groupingSets([cell, (*cell, "bank_group"), (*cell, "bank_group", "bank_id")], *cell, "bank_group", "bank_id").agg(
+        F.grouping("bank_group").alias("_groups"), F.grouping("bank_id").alias("_banks"),
+        F.sum("_total").alias("total"), F.count("*").alias("n_banks"))
+    level = F.when(F.col("_groups") == 1, "all").when(F.col("_banks") == 1, "bank_group").otherwise("bank")
+    return levels.select(level.alias("level"), *cell, "bank_group", "bank_id", "total", "n_banks")
+
+
 # Names under which the snapshot and the flash reports are published for SQL.
 VIEW_NAMES = {
     "snapshot": "submission_latest",
