@@ -11,7 +11,7 @@ import xxhash
 from corpus_pipeline import drop_near_duplicates
 from filingstat.llm.components import connected_components
 from filingstat.llm.exact_dedup import exact_duplicates
-from filingstat.llm.line_dedup import line_groups
+from filingstat.llm.line_dedup import drop_repeated_lines, line_groups
 from filingstat.llm.simhash_trees import near_components, near_duplicates, simhash
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "one two", "Ünï cödé \x0b x y z", "a b c d", "A B c d",
@@ -124,6 +124,48 @@ def test_every_similar_pair_is_found_among_many_lines_alike(spark):
     assert all(groups[i] == groups[i + 1] for i in range(0, len(lines), 2))
 
 
+def _shingles(line: str) -> set[str]:
+    return {line[i:i + 12] for i in range(max(1, len(line) - 11))}
+
+
+def test_links_are_exact_and_nearly_all_are_found(spark):
+    """Against all pairs of made-up lines: words, one long word, another script, and crowds that start alike."""
+    dice = random.Random(5)
+    word = lambda: "".join(dice.choice("abcdeimnorstu") for _ in range(dice.randrange(2, 9)))
+    lines = []
+    for i in range(300):
+        start = "all of these lines start in the very same way and " * (i % 2)
+        own = [start + " ".join(word() for _ in range(12)), "".join(dice.choice("acegt0123") for _ in range(90)),
+               "".join(chr(0x4E00 + dice.randrange(900)) for _ in range(60))][0 if i % 4 < 2 else i % 4 - 1]
+        at = dice.randrange(len(own))
+        lines += [own, own[:at] + dice.choice(["", "x", "yz"]) + own[at + 1:]]
+    sets = [_shingles(line) for line in lines]
+    near = {(i, j) for i in range(len(lines)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    parent = list(range(len(lines)))
+    def root(i):
+        return i if parent[i] == i else root(parent[i])
+    for i, j in near:
+        parent[root(i)] = root(j)
+    found = {row.doc_id: row.group_id for row in line_groups(
+        spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()}
+    joined = sum(found[i] == found[j] for i, j in near)
+    assert len(near) > 150 and joined >= 0.95 * len(near)
+    assert all(root(i) == root(j) for i in found for j in found if found[i] == found[j])
+
+
+def test_long_documents_lose_their_repeated_lines(spark):
+    lines = [f"line number {i % 30000} of a long document, made up of {i % 30000 * 7919} words" if i % 3 else "" for i in range(60000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines), "a"), (2, None, "b"), (3, "\n\n", "c"), (None, "kept", "d")],
+                                 "doc_id long, text string, _of string")
+    got = {row.doc_id: row.text for row in drop_repeated_lines(docs, 1.0).collect()}
+    seen, expected = set(), []
+    for line in lines:
+        if not line or line not in seen:
+            expected.append(line)
+        seen.add(line)
+    assert got == {1: "\n".join(expected), 2: None, 3: "\n\n", None: "kept"}
+
+
 def test_lines_after_a_carriage_return_are_compared_by_their_text(spark):
     docs = spark.createDataFrame([(1, "\ralpha"), (2, "\romega"), (3, "\ralpha"), (4, None)], "doc_id long, text string")
     assert {row.doc_id: row.keep_doc_id for row in line_groups(docs).collect()} == {1: 1, 2: 2, 3: 1}
