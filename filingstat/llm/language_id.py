@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from itertools import islice
 
 import numpy as np
@@ -19,7 +18,6 @@ UNKNOWN = "und"
 # Characters parsed in one go, and how many such blocks step forward together.
 BLOCK = 256
 BLOCKS_AT_ONCE = 8192
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -146,7 +144,7 @@ class CrossParser:
         texts = [text.lower() if text else "" for text in texts]
         result = []
         for text, counts in zip(texts, self.count(texts)):
-            if not self.languages or not _LETTER.search(text):
+            if not self.languages or not any(c.isalpha() for c in text):
                 result.append((UNKNOWN, 0.0))
                 continue
             order = np.argsort(counts, kind="stable")[:2]

@@ -135,8 +135,8 @@ def test_links_are_exact_and_nearly_all_are_found(spark):
     lines = []
     for i in range(300):
         start = "all of these lines start in the very same way and " * (i % 2)
-        own = [start + " ".join(word() for _ in range(12)), "".join(dice.choice("acegt0123") for _ in range(90)),
-               "".join(chr(0x4E00 + dice.randrange(900)) for _ in range(60))][0 if i % 4 < 2 else i % 4 - 1]
+        own = [start + " ".join(word() for _ in range(28)), "".join(dice.choice("acegt0123") for _ in range(150)),
+               "".join(chr(0x4E00 + dice.randrange(900)) for _ in range(150))][0 if i % 4 < 2 else i % 4 - 1]
         at = dice.randrange(len(own))
         lines += [own, own[:at] + dice.choice(["", "x", "yz"]) + own[at + 1:]]
     sets = [_shingles(line) for line in lines]
