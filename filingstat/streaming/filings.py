@@ -180,7 +180,7 @@ def read_group_totals(spark: SparkSession, out: str) -> DataFrame:
 
     Version folders are listed (one entry per batch) and only the newest is read.
     """
-    fs, hpath = _hadoop(spark, out)
+    fs, hpath = hadoop_path(spark, out)
     prefix = f"{BATCH}="
     versions = [int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(hpath)
                 if st.isDirectory() and st.getPath().getName().startswith(prefix)]
