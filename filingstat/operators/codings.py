@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingstat.functions.signatures import ENTITY_KEY, canonical_json, parse_signature
+from filingstat.session import reliable_checkpoint
 
 PERIOD_KEY = "period"
 SKETCHES = "data_point_sketches"
@@ -33,20 +34,23 @@ def miscoded_facts(submission: DataFrame, ratio: float = 5) -> DataFrame:
 
     Codings are few beside the facts. Each is indexed by what is left of it without one of its
     members; two codings that differ in one dimension meet at the same rest.
+
+    Facts take many times their stored size once their signatures are read. Spark judges by the
+    stored size and would send all of them through the driver, so the joins are merge joins.
     """
     facts = _coded(submission, "submission_id", "bank_id").distinct()
-    codings = facts.groupBy("members").agg(F.count_distinct("bank_id").alias("n_banks"))
+    codings = reliable_checkpoint(facts.groupBy("members").agg(F.count_distinct("bank_id").alias("n_banks")))
     rests = codings.select("members", "n_banks", F.posexplode("members").alias("place", "m")).select(
         "members", "n_banks", _without(F.col("members"), F.col("place")).alias("rest"),
         F.col("m.key").alias("dimension"), F.col("m.value").alias("member"))
     # A coding that lacks a dimension altogether is itself the rest of those that have it.
-    lacking = rests.select("rest", "dimension").distinct().join(codings.withColumnRenamed("members", "rest"), "rest").select(
+    lacking = rests.select("rest", "dimension").distinct().hint("merge").join(codings.withColumnRenamed("members", "rest"), "rest").select(
         F.col("rest").alias("members"), "n_banks", "rest", "dimension", F.lit(None).cast("string").alias("member"))
     index = rests.unionByName(lacking)
     usual = index.select("rest", "dimension", F.col("member").alias("usual_member"), F.col("n_banks").alias("usual_banks"))
-    suspects = index.join(usual, ["rest", "dimension"]).where(
+    suspects = index.join(usual.hint("merge"), ["rest", "dimension"]).where(
         (F.col("usual_banks") >= F.lit(ratio) * F.col("n_banks")) & ~F.col("member").eqNullSafe(F.col("usual_member")))
-    return facts.join(suspects, "members").select(
+    return facts.join(suspects.hint("merge"), "members").select(
         "submission_id", "bank_id", "dimension", "member", "usual_member", "n_banks", "usual_banks")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 from filingstat import jobs
-from filingstat.operators.codings import data_points_by_range, store_sketches
+from filingstat.operators.codings import data_points_by_range, miscoded_facts, store_sketches
 from filingstat.plans.vintages import loans_vintages
 from filingstat.sources.tables import Catalog
 from tests.conftest import data_dir
@@ -44,3 +44,13 @@ def test_one_date_equals_the_transit_formula(spark):
     rows = {row[0]: row[1] for row in jobs.transit_deductions_by_date(spark, base).collect()}
     assert rows["2022-04-01T00:00:00"] == jobs.transit_deductions(spark, base).first()[0]
     assert spark.sql("SELECT * FROM total_transit_item_deductions_on('2022-04-01T00:00:00', 0.6D, 0.4D)").count() == 1
+
+
+def test_miscoded_facts_do_not_pass_through_the_driver(spark, tmp_path):
+    """Signatures that store well look small, but all facts with their members are not."""
+    signatures = [json.dumps({"concept": "c1", "eba_dim:BAS": member}) for member in ["x1"] * 5 + ["x2"]]
+    spark.createDataFrame([(i, i, s) for i, s in enumerate(signatures)],
+                          "submission_id long, bank_id int, data_point_signature string").write.parquet(f"{tmp_path}/facts")
+    found = miscoded_facts(spark.read.parquet(f"{tmp_path}/facts"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in found.collect()] == [(5, 5, "eba_dim:BAS", "x2", "x1", 1, 5)]
