@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
 
 from filingstat.operators.facts import describe_facts, explode_facts, quarantine
-from filingstat.sources.filings import parse_document, scan_filings
+from filingstat.sources.filings import PIECE_CHARS, parse_document, parse_in_pieces, scan_filings
 
 DIMS = {"concept": "eba_met:mi357", "entity": "ns0:BANK2", "period": "2021-10-01T00:00:00",
         "unit": "iso4217:GBP", "boe_dim:CUD": "eba_CU:GBP", "eba_dim:BAS": "eba_BA:x6",
@@ -109,3 +110,13 @@ def test_bank_from_file_name(spark, name, bank):
     from filingstat.functions.codes import bank_id
     assert spark.createDataFrame([(name,)], "n string").select(
         bank_id(F.col("n"))).first()[0] == bank
+
+
+def test_a_batch_of_filings_is_parsed_in_small_pieces():
+    """Memory follows one piece, however many filings Spark hands over at once."""
+    body = doc({f"f{i}": fact(str(i)) for i in range(100)})
+    bodies = [body, None, "", "no JSON", *[body] * 40, "x" * (2 * PIECE_CHARS), body]
+    pieces = list(parse_in_pieces(iter([pd.Series(bodies), pd.Series([body])])))
+    assert [row for piece in pieces for row in piece["fact_count"].isna()] == [
+        parse_document(b)["fact_count"] is None for b in [*bodies, body]]
+    assert max(piece["fact_count"].sum() for piece in pieces) <= 100 * PIECE_CHARS / len(body)
