@@ -77,11 +77,38 @@ def language() -> Column:
     return F.coalesce("lang", F.lit(ANY_LANGUAGE))
 
 
+def kneser_ney_tables(counts: DataFrame, order: int = ORDER) -> list[tuple[DataFrame, DataFrame]]:
+    """The models that ``kneser_ney`` makes, of n-grams (lang, gram, n) that stay spread over the cluster.
+
+    For each order, lowest first: (lang, gram, surprise) and (lang, context, surprise). Counts are
+    joined with the sums of their context and with the next lower order, by language and n-gram.
+    """
+    suffix = F.col("gram").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1))
+    if order > 1:
+        below = kneser_ney_tables(counts.groupBy("lang", suffix.alias("gram")).agg(F.count("*").alias("n")), order - 1)
+        lower = below[-1][0].select("lang", F.col("gram").alias("suffix"), F.exp(-F.col("surprise")).alias("lower"))
+    else:
+        below, lower = [], counts.groupBy("lang").agg((1 / (F.count("*") + 1)).alias("lower")).withColumn("suffix", F.lit(0).cast("long"))
+    ones, twos, threes, fours = (F.greatest(F.lit(1), F.count_if(F.col("n") == n)) for n in (1, 2, 3, 4))
+    share = ones / (ones + 2 * twos)
+    discounts = counts.groupBy("lang").agg(F.array(*[
+        F.greatest(F.lit(0.1), F.least(F.lit(float(n)), n - (n + 1) * share * more / these))
+        for n, these, more in ((1, ones, twos), (2, twos, threes), (3, threes, fours))]).alias("discounts"))
+    rows = counts.join(discounts, "lang").select(
+        "lang", "gram", "n", F.shiftright("gram", BITS).alias("context"), suffix.alias("suffix"),
+        F.least(F.get("discounts", F.least("n", F.lit(3)).cast("int") - 1), F.col("n")).alias("lost"))
+    contexts = reliable_checkpoint(rows.groupBy("lang", "context").agg(
+        F.sum("n").alias("total"), (F.sum("lost") / F.sum("n")).alias("passed_on")))
+    grams = reliable_checkpoint(rows.join(contexts, ["lang", "context"]).join(lower, ["lang", "suffix"]).select(
+        "lang", "gram", (-F.log((F.col("n") - F.col("lost")) / F.col("total") + F.col("passed_on") * F.col("lower"))).alias("surprise")))
+    return [*below, (grams, contexts.select("lang", "context", (-F.log("passed_on")).alias("surprise")))]
+
+
 def fit(trusted: DataFrame) -> dict[str, list[tuple[np.ndarray, ...]]]:
     """The model of each language, and one of all together.
 
-    n-grams are counted where the text is and summed by language and n-gram. The driver
-    gets the different ones of each language, with all the characters that it uses.
+    n-grams are counted where the text is, summed by language and n-gram, and made into models
+    by joins of these counts. The driver gets the finished models, which every task needs.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,13 +124,15 @@ def fit(trusted: DataFrame) -> dict[str, list[tuple[np.ndarray, ...]]]:
                         part.append(grams(text))
                         size += len(text)
 
-    rows = (trusted.select(language().alias("lang"), "text").mapInPandas(count, "lang string, gram long, n long")
-            .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
-    parts = {lang: part for lang, part in rows.groupby("lang")} | ({ANY_LANGUAGE: rows} if len(rows) else {})
+    found = reliable_checkpoint(trusted.select(language().alias("lang"), "text").mapInPandas(count, "lang string, gram long, n long")
+                                .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    together = found.groupBy(F.lit(ANY_LANGUAGE).alias("lang"), "gram").agg(F.sum("n").alias("n"))
     models = {}
-    for lang, part in parts.items():
-        sums = part.groupby("gram")["n"].sum()
-        models[lang] = kneser_ney(sums.index.to_numpy(), sums.to_numpy())
+    for tables in kneser_ney_tables(reliable_checkpoint(found.where(F.col("lang") != ANY_LANGUAGE).unionByName(together))):
+        known, contexts = ({lang: part.sort_values(part.columns[1]) for lang, part in table.toPandas().groupby("lang")} for table in tables)
+        for lang, part in known.items():
+            models.setdefault(lang, []).append(tuple(
+                column.to_numpy() for column in (part["gram"], part["surprise"], contexts[lang]["context"], contexts[lang]["surprise"])))
     return models
 
 
