@@ -153,6 +153,18 @@ def test_links_are_exact_and_nearly_all_are_found(spark):
     assert all(root(i) == root(j) for i in found for j in found if found[i] == found[j])
 
 
+def test_similar_lines_without_blanks_are_joined(spark):
+    """One long word of plain letters in each line, changed near its start."""
+    dice = random.Random(4)
+    lines = []
+    for _ in range(20):
+        own = "".join(dice.choice("abcdfghklmnoprstu") for _ in range(200))
+        lines += [own, own[:6] + "x" + own[7:]]
+    found = {row.doc_id: row.keep_doc_id for row in line_groups(
+        spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()}
+    assert found == {i: i - i % 2 for i in range(len(lines))}
+
+
 def test_long_documents_lose_their_repeated_lines(spark):
     lines = [f"line number {i % 30000} of a long document, made up of {i % 30000 * 7919} words" if i % 3 else "" for i in range(60000)]
     docs = spark.createDataFrame([(1, "\n".join(lines), "a"), (2, None, "b"), (3, "\n\n", "c"), (None, "kept", "d")],
